@@ -12,9 +12,8 @@ def url_file_name(url: Column) -> Column:
 
 
 def endpoint_account_name(url: Column) -> Column:
-    """Text between '//' and the next '.', e.g. the account of ``https://acct.blob.host/``.
+    """Text between the first '//' and the next '.', e.g. the account of ``https://acct.blob.host/``.
 
-    NULL when the URL has no '//'.
+    NULL when the URL has no '//'; the rest of the URL when no '.' follows.
     """
-    after = F.substring_index(url, "//", -1)
-    return F.when(F.instr(url, "//") > 0, F.substring_index(after, ".", 1))
+    return F.when(F.instr(url, "//") > 0, F.regexp_extract(url, r"//([^.]*)", 1))

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators import counters, lineage, members
+from snapdiff.operators import counters, health, history, inventory, lineage, members
 from snapdiff.plans import monitors
+from snapdiff.session import new_state_dir
+from snapdiff.sinks import alert_log as alert_log_sink
+from snapdiff.sinks import delivery, payloads
 from snapdiff.sources.landed import LandedTables
 
 
@@ -150,3 +153,123 @@ def replay_alerts_rebaseline(spark: SparkSession, root: str) -> DataFrame:
     """As replay_alerts, but every monitor restart takes fresh baselines."""
     tables, runs = _setup(spark, root, same_session=True)
     return monitors.all_alerts(tables, runs)
+
+
+# ---- member history -------------------------------------------------------
+
+def member_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals, departures and total per target and non-baseline poll of each membership feed."""
+    tables, runs = _setup(spark, root)
+    inputs = monitors.member_inputs(tables)
+    return history.member_churn(members.snapshots(inputs, runs), members.snapshot_sizes(inputs, runs))
+
+
+def returning_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members announced as new who had been members at an earlier poll."""
+    tables, runs = _setup(spark, root)
+    return history.returning_members(monitors.member_snapshots(tables, runs))
+
+
+def member_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """The all-time member register: first and last poll seen and number of polls."""
+    tables, runs = _setup(spark, root)
+    return history.member_register(monitors.member_snapshots(tables, runs))
+
+
+APPROX_FEEDS = ["stargazers", "watchers", "forks", "followers"]
+
+
+def approx_distinct_members(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per feed and poll, across all watched targets."""
+    tables, runs = _setup(spark, root)
+    snap = monitors.member_snapshots(tables, runs, APPROX_FEEDS)
+    return history.approx_distinct_members(snap, runs, APPROX_FEEDS)
+
+
+WATCHLIST = ["varnholt/varnholt-engine", "varnholt"]
+
+
+def filter_targets(spark: SparkSession, root: str, watchlist: list[str] | None = None) -> DataFrame:
+    """Normalised snapshot records of the targets on a watchlist only."""
+    targets = sorted(set(watchlist if watchlist is not None else WATCHLIST))
+    tables = LandedTables(spark, root)
+    runs = lineage.lineage(tables.poll_runs)
+    return members.for_targets(monitors.member_snapshots(tables, runs), targets).select(
+        "feed", "target", "poll_id", "member_key", "label")
+
+
+# ---- poller health --------------------------------------------------------
+
+def poll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Runs by status, committed range and missed polls per feed and target."""
+    return health.poll_coverage(LandedTables(spark, root).poll_runs)
+
+
+def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records the monitors cannot use, with the first reason that applies."""
+    tables = LandedTables(spark, root)
+    records = {feed: tables.read(table) for feed, (table, _, _) in health.RECORD_CHECKS.items()}
+    return health.quarantine(records, tables.poll_runs)
+
+
+# ---- cloud inventory ------------------------------------------------------
+
+def resources_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """The six resource listings as one table with a common identity."""
+    return inventory.normalise_resources(LandedTables(spark, root).cloud_resources)
+
+
+def resource_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Preflight: listed resources per expected identity; exactly one passes."""
+    t = LandedTables(spark, root)
+    return inventory.resource_exists(t.expected_resources, t.cloud_resources)
+
+
+def resource_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Post-deploy: matches that also have the required properties; exactly one passes."""
+    t = LandedTables(spark, root)
+    return inventory.resource_conformance(t.expected_resources, t.cloud_resources)
+
+
+def inventory_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each expected resource as missing, drifted or conforming."""
+    t = LandedTables(spark, root)
+    return inventory.audit(t.expected_resources, t.cloud_resources)
+
+
+def unmanaged_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Deployed resources that no expected resource declares."""
+    t = LandedTables(spark, root)
+    return inventory.unmanaged(t.expected_resources, t.cloud_resources)
+
+
+def inventory_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Each workspace's customer id and shared key, and each storage account's first key."""
+    t = LandedTables(spark, root)
+    return inventory.exports(t.expected_resources, t.cloud_resources, t.cloud_keys)
+
+
+# ---- alert sinks ----------------------------------------------------------
+
+def route_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The outbox: every replayed alert with every enabled channel and its webhook body."""
+    tables, runs = _setup(spark, root)
+    outbox = payloads.route(monitors.all_alerts(tables, runs), tables.alert_channels)
+    return outbox.drop("alert_id")
+
+
+def alert_log(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Write every replayed alert to the alert log as one line and read the log back."""
+    tables, runs = _setup(spark, root)
+    path = f"{state_dir or new_state_dir(spark, 'alert-log')}/alert_log"
+    alert_log_sink.write_alert_log(monitors.all_alerts(tables, runs), path)
+    return alert_log_sink.read_alert_log(spark, path)
+
+
+def alert_delivery(spark: SparkSession, root: str, state_dir: str | None = None,
+                   transport=None) -> DataFrame:
+    """Post the outbox (a dry run unless a transport is given) and return the receipts."""
+    tables, runs = _setup(spark, root)
+    outbox = payloads.route(monitors.all_alerts(tables, runs), tables.alert_channels)
+    path = f"{state_dir or new_state_dir(spark, 'alert-delivery')}/receipts"
+    return delivery.deliver(outbox, transport or delivery.DryRunTransport(), path)

@@ -117,3 +117,15 @@ def latest_rows(snap: DataFrame) -> DataFrame:
 
 def feed_is(feeds: list[str]) -> Column:
     return F.col("feed").isin(*feeds)
+
+
+def for_targets(df: DataFrame, watchlist: list[str] | DataFrame, on: str = "target") -> DataFrame:
+    """Rows whose ``on`` column equals a watchlist entry exactly.
+
+    A literal list becomes an ``IN`` filter that Catalyst pushes towards the
+    scans; a watchlist DataFrame (one column named ``on``) becomes a
+    left-semi join, so listing a target twice changes nothing.
+    """
+    if isinstance(watchlist, DataFrame):
+        return df.join(watchlist.select(on), on, "left_semi")
+    return df.where(F.col(on).isin(*watchlist))

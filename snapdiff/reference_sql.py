@@ -19,14 +19,25 @@ def _read(name: str) -> str:
 
 
 def sql_for(job: str) -> str:
-    """The complete DuckDB statement for ``job``."""
-    text = _read(job)
-    first, _, body = text.partition("\n")
-    if not first.startswith(_PREFIX):
-        return text
-    parts = [p.strip() for p in first[len(_PREFIX):].split(",") if p.strip()]
-    ctes = ",\n".join(_read(p).strip() for p in parts)
-    return f"WITH {ctes}\n{body.strip()}\n"
+    """The complete DuckDB statement for ``job``.
+
+    A body that does not start with SELECT begins with CTEs of its own,
+    which follow the shared ones.
+    """
+    text = _read(job).strip()
+    parts: list[str] = []
+    first, _, rest = text.partition("\n")
+    if first.startswith(_PREFIX):
+        parts = [p.strip() for p in first[len(_PREFIX):].split(",") if p.strip()]
+        text = rest.strip()
+    ctes = [_read(p).strip() for p in parts]
+    if not text.upper().startswith("SELECT"):
+        head, _, select = text.rpartition("\nSELECT")
+        ctes.append(head.strip())
+        text = "SELECT" + select
+    if not ctes:
+        return text + "\n"
+    return "WITH " + ",\n".join(ctes) + "\n" + text + "\n"
 
 
 def jobs_with_sql() -> list[str]:

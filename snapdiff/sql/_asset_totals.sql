@@ -3,7 +3,7 @@ rel_el AS (
     SELECT l.target, l.poll_id, l.prev_poll_id, l.next_poll_id, r.release_id, e.value AS e
     FROM repo_releases r
     JOIN lin l ON l.run_id = r.run_id AND l.feed = 'releases',
-    json_each(CASE WHEN json_valid(r.assets) AND json_type(r.assets) = 'ARRAY' THEN r.assets END) e
+    json_each(CASE WHEN json_valid(r.assets) THEN (CASE WHEN json_type(r.assets) = 'ARRAY' THEN r.assets END) END) e
 ),
 asset_el AS (
     SELECT target, poll_id, prev_poll_id, next_poll_id, release_id,
