@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff import schemas
+from snapdiff.feeds import MEMBER_FEEDS
 from snapdiff.operators import counters, health, history, inventory, lineage, members
-from snapdiff.plans import monitors
+from snapdiff.plans import cycle, monitors
 from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
 from snapdiff.sinks import delivery, payloads
+from snapdiff.sinks.snapshot_store import SnapshotStore
 from snapdiff.sources.landed import LandedTables
+from snapdiff.streaming import alerts as alert_stream
+from snapdiff.streaming import ingest as ingest_stream
 
 
 def _setup(spark: SparkSession, root: str, same_session: bool = False):
@@ -273,3 +278,118 @@ def alert_delivery(spark: SparkSession, root: str, state_dir: str | None = None,
     outbox = payloads.route(monitors.all_alerts(tables, runs), tables.alert_channels)
     path = f"{state_dir or new_state_dir(spark, 'alert-delivery')}/receipts"
     return delivery.deliver(outbox, transport or delivery.DryRunTransport(), path)
+
+
+# ---- stateful monitor -----------------------------------------------------
+
+def _store(spark: SparkSession, state_dir: str | None, name: str) -> SnapshotStore:
+    return SnapshotStore(spark, state_dir or new_state_dir(spark, name))
+
+
+def ingest_snapshots(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Land the five membership feeds as one snapshot table partitioned by feed and poll.
+
+    Records of runs that did not succeed are left out, unusable records are
+    written to the quarantine table, and one polls-log row is appended per
+    committed feed, target and poll. Returns the stored snapshot table.
+    """
+    store = _store(spark, state_dir, "snapshots")
+    tables, runs = _setup(spark, root)
+    member_runs = runs.where(F.col("feed").isin(*MEMBER_FEEDS))
+    store.write_members(monitors.member_snapshots(tables, member_runs))
+    quarantine_records(spark, root).write.mode("overwrite").parquet(store.path("quarantine"))
+    store.commit(member_runs.select(*schemas.POLLS.fieldNames()), "ingest")
+    return store.read_members()
+
+
+def monitor_startup(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """First start: store each feed and target's first committed poll as its baseline.
+
+    Writes the baseline snapshots and a polls-log row without a previous
+    poll, logs the starting values and returns them; sends no alert.
+    """
+    store = _store(spark, state_dir, "monitor")
+    tables, runs = _setup(spark, root)
+    baselines = runs.where(F.col("prev_poll_id").isNull())
+    cycle.advance(store, tables, baselines, alert=False)
+    report = cycle.startup_report(store, store.read_polls().where(F.col("prev_poll_id").isNull()))
+    report.write.mode("overwrite").parquet(store.path("startup_report"))
+    return spark.read.parquet(store.path("startup_report")).select(
+        "feed", "target", "poll_id", "metric", "value")
+
+
+def latest_committed_poll(poll_runs: DataFrame) -> int | None:
+    row = poll_runs.where(F.col("status") == "succeeded").agg(F.max("poll_id")).first()
+    return row[0]
+
+
+def monitor_poll(spark: SparkSession, root: str, state_dir: str | None = None,
+                 transport=None) -> DataFrame:
+    """One monitoring cycle at the latest committed poll P.
+
+    The store is first brought up to date with every earlier committed poll
+    (the state earlier cycles left behind); then poll P is staged, compared
+    with the stored previous snapshots, alerted, committed, delivered and
+    logged. Returns poll P's alerts as written.
+    """
+    store = _store(spark, state_dir, "monitor")
+    tables, runs = _setup(spark, root)
+    p = latest_committed_poll(tables.poll_runs)
+    if p is None:
+        return spark.createDataFrame([], schemas.ALERTS)
+    cycle.advance(store, tables, runs, F.col("poll_id") < p, alert=False)
+    cycle.advance(store, tables, runs, F.col("poll_id") == p,
+                  channels=tables.alert_channels, transport=transport)
+    return store.read_alerts().where(F.col("poll_id") == p)
+
+
+def resume_point(poll_runs: DataFrame) -> int | None:
+    """One less than the first poll of the latest monitor session."""
+    last_session = poll_runs.agg(F.max("session_id")).first()[0]
+    first = poll_runs.where(F.col("session_id") == last_session).agg(F.min("poll_id")).first()[0]
+    return None if first is None else first - 1
+
+
+def monitor_resume(spark: SparkSession, root: str, state_dir: str | None = None,
+                   transport=None) -> DataFrame:
+    """Restart after a stop: continue from the stored state instead of new baselines.
+
+    The store holds the state up to K, the last poll before the latest
+    session began; the cycle then reports every poll after K once, comparing
+    the first of them with the last stored poll, and advances the state.
+    """
+    store = _store(spark, state_dir, "monitor")
+    tables, runs = _setup(spark, root)
+    k = resume_point(tables.poll_runs)
+    if k is None:
+        return spark.createDataFrame([], schemas.ALERTS)
+    cycle.advance(store, tables, runs, F.col("poll_id") <= k, alert=False)
+    cycle.advance(store, tables, runs, F.col("poll_id") > k,
+                  channels=tables.alert_channels, transport=transport)
+    return store.read_alerts().where(F.col("poll_id") > k)
+
+
+# ---- streaming ------------------------------------------------------------
+
+def _stream_path(root: str, table: str) -> str:
+    # A glob lets a single landed file be read as a file stream; in a
+    # deployment the path is the folder where the table's files land.
+    return f"{root.rstrip('/')}/{table}.parquet*"
+
+
+def stream_alerts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Alert continuously as poll runs arrive; runs until the input is consumed, then reads the alerts."""
+    state = state_dir or new_state_dir(spark, "stream-alerts")
+    tables = LandedTables(spark, root)
+    query = alert_stream.watch(spark, _stream_path(root, "poll_runs"), tables, state)
+    query.awaitTermination()
+    return alert_stream.read_alerts(spark, tables, state)
+
+
+def stream_ingest_snapshots(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the snapshot table current from streams of records and poll runs; returns the table."""
+    state = state_dir or new_state_dir(spark, "stream-ingest")
+    tables = ["poll_runs", *[f.table for f in MEMBER_FEEDS.values()]]
+    query = ingest_stream.watch_ingest(spark, {t: _stream_path(root, t) for t in tables}, state)
+    query.awaitTermination()
+    return ingest_stream.read_snapshots(spark, state)

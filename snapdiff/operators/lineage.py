@@ -59,3 +59,25 @@ def lineage(poll_runs: DataFrame, same_session: bool = False) -> DataFrame:
 def polls_log(poll_runs: DataFrame) -> DataFrame:
     """The polls log: feed, target, poll_id, prev_poll_id, session_id."""
     return lineage(poll_runs).select("feed", "target", "poll_id", "prev_poll_id", "session_id")
+
+
+def focus(runs: DataFrame, polls: DataFrame) -> DataFrame:
+    """Restrict a lineage to the comparisons that produce the given polls' results.
+
+    ``polls`` holds (feed, target, poll_id). A run keeps ``prev_poll_id`` only
+    if it is one of those polls (so it is compared), and ``next_poll_id`` only
+    if its next poll is one of them (so it serves as that poll's previous
+    snapshot). Other runs are dropped, so monitors built on the result read
+    and compare only what these polls need.
+    """
+    wanted = polls.select("feed", "target", "poll_id").distinct()
+    is_focus = wanted.withColumn("is_focus", F.lit(True))
+    next_focus = wanted.select(
+        "feed", "target", F.col("poll_id").alias("next_poll_id"), F.lit(True).alias("next_is_focus"))
+    joined = (runs.join(is_focus, ["feed", "target", "poll_id"], "left")
+              .join(next_focus, ["feed", "target", "next_poll_id"], "left"))
+    return joined.where(F.col("is_focus") | F.col("next_is_focus")).select(
+        *RUN_COLUMNS,
+        F.when(F.col("is_focus"), F.col("prev_poll_id")).alias("prev_poll_id"),
+        F.when(F.col("next_is_focus"), F.col("next_poll_id")).alias("next_poll_id"),
+    )
