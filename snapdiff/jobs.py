@@ -112,13 +112,13 @@ def asset_download_totals(spark: SparkSession, root: str) -> DataFrame:
 def asset_download_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Each asset's change since the previous poll, with the repository's net change."""
     tables, runs = _setup(spark, root)
-    return counters.asset_deltas(monitors.asset_totals(tables, runs))
+    return counters.asset_deltas(monitors.asset_elements(tables, runs))
 
 
 def unreported_new_assets(spark: SparkSession, root: str) -> DataFrame:
     """Asset names new at a poll, whose first downloads release alerts never report."""
     tables, runs = _setup(spark, root)
-    return counters.first_seen_assets(monitors.asset_totals(tables, runs))
+    return counters.first_seen_assets(monitors.asset_elements(tables, runs))
 
 
 def install_windows(spark: SparkSession, root: str) -> DataFrame:

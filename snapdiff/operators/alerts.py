@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.feeds import MEMBER_FEEDS
 from snapdiff.functions.messages import alert_id, alert_text
-from snapdiff.operators.members import KEY, name_rollup, new_rows
+from snapdiff.operators.members import KEY, name_rollup, new_label_counts
 
 ALERT_COLUMNS = ["alert_id", "feed", "target", "poll_id", "item", "n_new", "total", "message"]
 
@@ -35,7 +35,7 @@ def member_alerts(snap: DataFrame, sizes: DataFrame, max_names: int | None = Non
     ``snap`` holds the snapshot records of one or more membership feeds and
     ``sizes`` their row counts per snapshot.
     """
-    rolled = name_rollup(new_rows(snap), KEY, max_names)
+    rolled = name_rollup(new_label_counts(snap), KEY, max_names)
     totals = sizes.select(*KEY, "total")
     joined = rolled.join(totals, KEY).withColumn("item", F.lit(""))
     message = None

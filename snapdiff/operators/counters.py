@@ -54,27 +54,42 @@ def asset_totals(assets: DataFrame) -> DataFrame:
     )
 
 
-def _current(totals: DataFrame, value: str, alias: str) -> DataFrame:
-    return totals.where(F.col("prev_poll_id").isNotNull()).select(
-        "target", "poll_id", "prev_poll_id", "asset_name", F.col(value).alias(alias))
-
-
-def _previous(totals: DataFrame, value: str, alias: str) -> DataFrame:
-    return totals.where(F.col("next_poll_id").isNotNull()).select(
-        "target", F.col("next_poll_id").alias("poll_id"), "asset_name", F.col(value).alias(alias))
+def compare_assets(rows: DataFrame) -> DataFrame:
+    """Per compared poll and asset name: the current and previous totals, and where it occurs.
+
+    ``rows`` are asset elements or per-poll totals (target, poll and its
+    neighbours, asset_name, download_count). Every row counts once towards
+    its own poll, as current, and once towards the poll after it, as
+    previous, so one aggregation (partial sums before the shuffle) replaces
+    two separate totals and a join between them.
+    """
+    roles = F.array(
+        F.when(F.col("prev_poll_id").isNotNull(),
+               F.struct(F.col("poll_id").alias("at"), F.lit(True).alias("is_cur"))),
+        F.when(F.col("next_poll_id").isNotNull(),
+               F.struct(F.col("next_poll_id").alias("at"), F.lit(False).alias("is_cur"))),
+    )
+    exploded = rows.where(F.col("asset_name").isNotNull()).select(
+        "target", "asset_name", "download_count", F.explode(roles).alias("role")
+    ).where(F.col("role").isNotNull())
+    is_cur = F.col("role.is_cur")
+    return exploded.groupBy("target", F.col("role.at").alias("poll_id"), "asset_name").agg(
+        F.sum(F.when(is_cur, F.col("download_count"))).alias("cur_count"),
+        F.sum(F.when(~is_cur, F.col("download_count"))).alias("prev_count"),
+        F.max(is_cur).alias("in_cur"),
+        F.max(~is_cur).alias("in_prev"),
+    )
 
 
-def asset_deltas(totals: DataFrame) -> DataFrame:
+def asset_deltas(rows: DataFrame) -> DataFrame:
     """Per non-baseline poll and asset name present in both polls: the change and the gate.
 
     ``net_delta`` sums the target's non-NULL deltas at that poll; release
     alerts go out only when it is positive (``gate_open``), so +3 on one asset
     and -5 on another send nothing.
     """
-    cur = _current(totals, "download_count", "cur_count")
-    prev = _previous(totals, "download_count", "prev_count")
-    deltas = cur.join(prev, ["target", "poll_id", "asset_name"]).withColumn(
-        "delta", F.col("cur_count") - F.col("prev_count"))
+    both = compare_assets(rows).where(F.col("in_cur") & F.col("in_prev"))
+    deltas = both.withColumn("delta", F.col("cur_count") - F.col("prev_count"))
     # Aggregate then join back instead of a window, so a target with very many
     # asset names is summed map-side and its join can be split when skewed.
     net = deltas.groupBy("target", "poll_id").agg(F.sum("delta").alias("net_delta"))
@@ -84,12 +99,10 @@ def asset_deltas(totals: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_assets(totals: DataFrame) -> DataFrame:
+def first_seen_assets(rows: DataFrame) -> DataFrame:
     """Asset names at a non-baseline poll that the previous poll did not have."""
-    cur = _current(totals, "download_count", "download_count")
-    prev = _previous(totals, "download_count", "prev_count")
-    return cur.join(prev, ["target", "poll_id", "asset_name"], "left_anti").select(
-        "target", "poll_id", "asset_name", "download_count")
+    return compare_assets(rows).where(F.col("in_cur") & ~F.col("in_prev")).select(
+        "target", "poll_id", "asset_name", F.col("cur_count").alias("download_count"))
 
 
 def install_windows(formulae: DataFrame, runs: DataFrame) -> DataFrame:

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.operators.members import KEY, departed_rows, new_rows
+from snapdiff.operators.members import (
+    KEY,
+    departed_label_counts,
+    is_new,
+    new_label_counts,
+    presence,
+)
 
 
 def member_churn(snap: DataFrame, sizes: DataFrame) -> DataFrame:
     """Arrivals, departures and total per non-baseline committed poll, zeros included."""
-    arrivals = new_rows(snap).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_new"))
-    departures = departed_rows(snap).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_departed"))
+    present = presence(snap)
+    arrivals = new_label_counts(snap, present).groupBy(*KEY).agg(F.sum("n").alias("n_new"))
+    departures = departed_label_counts(present).groupBy(*KEY).agg(F.sum("n").alias("n_departed"))
     polls = sizes.where(F.col("prev_poll_id").isNotNull()).select(*KEY, "total")
     return (
         polls.join(arrivals, KEY, "left").join(departures, KEY, "left")
@@ -24,13 +31,9 @@ def member_churn(snap: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def member_register(snap: DataFrame) -> DataFrame:
     """Per feed, target and non-NULL member: first and last poll seen, and in how many polls."""
-    seen = snap.where(F.col("member_key").isNotNull()).select(
-        "feed", "target", "member_key", "poll_id").distinct()
-    return seen.groupBy("feed", "target", "member_key").agg(
-        F.min("poll_id").alias("first_poll_id"),
-        F.max("poll_id").alias("last_poll_id"),
-        F.count(F.lit(1)).alias("n_polls"),
-    )
+    return presence(snap).where(F.col("seen_after").isNull()).select(
+        "feed", "target", "member_key", "first_poll_id", "last_poll_id",
+        F.col("n_polls").cast("bigint").alias("n_polls"))
 
 
 def returning_members(snap: DataFrame) -> DataFrame:
@@ -40,12 +43,8 @@ def returning_members(snap: DataFrame) -> DataFrame:
     and starred again is announced as new; this lists those cases with the
     first poll the member was ever seen at.
     """
-    arrivals = new_rows(snap).where(F.col("member_key").isNotNull()).select(
-        *KEY, "member_key").distinct()
-    first = snap.where(F.col("member_key").isNotNull()).groupBy(
-        "feed", "target", "member_key").agg(F.min("poll_id").alias("first_poll_id"))
-    return arrivals.join(first, ["feed", "target", "member_key"]).where(
-        F.col("first_poll_id") < F.col("poll_id")).select(*KEY, "member_key", "first_poll_id")
+    return presence(snap).where(is_new() & F.col("seen_before").isNotNull()).select(
+        *KEY, "member_key", "first_poll_id")
 
 
 def approx_distinct_members(snap: DataFrame, runs: DataFrame, feeds: list[str],

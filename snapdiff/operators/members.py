@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.feeds import MemberFeed
@@ -53,23 +53,93 @@ def previous_rows(snap: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_keys(rows: DataFrame) -> DataFrame:
-    # Partial aggregation collapses repeated keys before the shuffle, and the
-    # anti-join that follows reuses this hash partitioning.
-    return rows.where(F.col("member_key").isNotNull()).select(*KEY, "member_key").distinct()
+PRESENCE_KEY = ["feed", "target", "member_key"]
+
+
+def presence(snap: DataFrame) -> DataFrame:
+    """One row per feed, target, non-NULL member key and committed poll holding that key.
+
+    Each row carries the poll's neighbours from the lineage, the key's rows in
+    that snapshot counted per label (``labels``: array of (label, n)), and
+    the polls at which the key was seen just before and just after
+    (``seen_before``, ``seen_after``) plus its first and last poll and the
+    number of polls holding it.
+
+    The records are shuffled once, by feed, target and key; the per-label
+    count, the per-poll collect and the window all run on that partitioning
+    without another exchange. A window partition holds one key's polls, so
+    its size is bounded by the number of polls, whatever the target's size,
+    and repeated rows travel as counts.
+    """
+    keyed = snap.where(F.col("member_key").isNotNull()).repartition(*PRESENCE_KEY)
+    poll_cols = [*PRESENCE_KEY, "poll_id", "prev_poll_id", "next_poll_id"]
+    per_label = keyed.groupBy(*poll_cols, "label").agg(F.count(F.lit(1)).alias("n"))
+    per_poll = per_label.groupBy(*poll_cols).agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("label", "n")).alias("labels"))
+    ordered = Window.partitionBy(*PRESENCE_KEY).orderBy("poll_id")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_poll.select(
+        *poll_cols, "n", "labels",
+        F.lag("poll_id").over(ordered).alias("seen_before"),
+        F.lead("poll_id").over(ordered).alias("seen_after"),
+        F.min("poll_id").over(whole).alias("first_poll_id"),
+        F.max("poll_id").over(whole).alias("last_poll_id"),
+        F.count(F.lit(1)).over(whole).alias("n_polls"),
+    )
+
+
+def is_new() -> Column:
+    """A compared poll holds the key but its previous poll did not."""
+    return F.col("prev_poll_id").isNotNull() & (
+        F.col("seen_before").isNull() | (F.col("seen_before") != F.col("prev_poll_id")))
+
+
+def is_leaving() -> Column:
+    """The key's poll has a next poll that no longer holds it."""
+    return F.col("next_poll_id").isNotNull() & (
+        F.col("seen_after").isNull() | (F.col("seen_after") != F.col("next_poll_id")))
+
+
+def _label_counts(rows: DataFrame, poll: str) -> DataFrame:
+    """(feed, target, poll_id, member_key, label, n) from presence rows, per label."""
+    return rows.select(
+        "feed", "target", F.col(poll).alias("poll_id"), "member_key",
+        F.inline("labels"))
+
+
+def _expand(counts: DataFrame) -> DataFrame:
+    """One row per counted record."""
+    return counts.select(
+        *KEY, "member_key",
+        F.explode(F.array_repeat(F.col("label"), F.col("n").cast("int"))).alias("label"))
+
+
+def new_label_counts(snap: DataFrame, present: DataFrame | None = None) -> DataFrame:
+    """New rows of every compared poll, counted per key and label.
+
+    A NULL key never matches, so its rows are new at every compared poll;
+    they skip the shuffle by key, which a NULL-heavy feed would overload.
+    """
+    present = presence(snap) if present is None else present
+    keyed = _label_counts(present.where(is_new()), "poll_id")
+    nulls = (current_rows(snap).where(F.col("member_key").isNull())
+             .groupBy(*KEY, "member_key", "label").agg(F.count(F.lit(1)).alias("n")))
+    return keyed.unionByName(nulls)
 
 
 def new_rows(snap: DataFrame) -> DataFrame:
     """Every current record whose key is NULL or absent from the previous snapshot."""
-    return current_rows(snap).join(
-        _distinct_keys(previous_rows(snap)), [*KEY, "member_key"], "left_anti")
+    return _expand(new_label_counts(snap))
+
+
+def departed_label_counts(present: DataFrame) -> DataFrame:
+    """Rows of each previous snapshot whose key the next snapshot lacks, per key and label."""
+    return _label_counts(present.where(is_leaving()), "next_poll_id")
 
 
 def departed_rows(snap: DataFrame) -> DataFrame:
     """Every previous record with a non-NULL key absent from the current snapshot."""
-    prev = previous_rows(snap).where(F.col("member_key").isNotNull())
-    return prev.join(_distinct_keys(current_rows(snap)), [*KEY, "member_key"], "left_anti").select(
-        *KEY, "member_key", "label")
+    return _expand(departed_label_counts(presence(snap)))
 
 
 def snapshot_sizes(records_by_feed: dict[MemberFeed, DataFrame], runs: DataFrame) -> DataFrame:
@@ -90,14 +160,14 @@ def snapshot_sizes(records_by_feed: dict[MemberFeed, DataFrame], runs: DataFrame
     )
 
 
-def name_rollup(rows: DataFrame, keys: list[str], max_names: int | None = None) -> DataFrame:
-    """Count rows per key and list their non-NULL labels, repeats kept, in code-point order.
+def name_rollup(counts: DataFrame, keys: list[str], max_names: int | None = None) -> DataFrame:
+    """Sum counted rows per key and list their non-NULL labels, repeats kept, in code-point order.
 
-    Rows are first counted per label, so a label repeated many times travels
-    as one row with its count. With ``max_names`` only the first names are
+    ``counts`` has a label and its row count ``n``, so a label repeated many
+    times travels as one row. With ``max_names`` only the first names are
     printed; the count always covers every row.
     """
-    per_label = rows.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("n"))
+    per_label = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n"))
     grouped = per_label.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("n_new"),
         F.array_sort(F.collect_list(

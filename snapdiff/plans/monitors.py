@@ -35,8 +35,12 @@ def asset_totals(tables: LandedTables, runs: DataFrame) -> DataFrame:
     return counters.asset_totals(counters.explode_assets(tables.read(RELEASES_TABLE), runs))
 
 
+def asset_elements(tables: LandedTables, runs: DataFrame) -> DataFrame:
+    return counters.explode_assets(tables.read(RELEASES_TABLE), runs)
+
+
 def release_alerts(tables: LandedTables, runs: DataFrame) -> DataFrame:
-    return alerts.release_alerts(counters.asset_deltas(asset_totals(tables, runs)))
+    return alerts.release_alerts(counters.asset_deltas(asset_elements(tables, runs)))
 
 
 def install_windows(tables: LandedTables, runs: DataFrame) -> DataFrame:
