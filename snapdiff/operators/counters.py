@@ -112,8 +112,7 @@ def install_windows(formulae: DataFrame, runs: DataFrame) -> DataFrame:
     whole name is one key, dots, ``@`` and ``+`` included. A count counts
     only if it is a JSON integer. Repeated records of a run are identical.
     """
-    rows = _committed(formulae, runs, "formulae", ["formula_name", "analytics"]).dropDuplicates(
-        ["target", "poll_id"])
+    rows = _committed(formulae, runs, "formulae", ["formula_name", "analytics"]).distinct()
     doc = json_doc("analytics")
     counts = [
         json_integer(F.try_element_at(json_object(doc, f"$.install['{w}']"), F.col("formula_name")))

@@ -12,7 +12,7 @@ from snapdiff.functions.json import json_array, json_doc, json_object, json_stri
 
 def poll_coverage(poll_runs: DataFrame) -> DataFrame:
     """Per feed and target: runs by status, first and last committed poll, polls missed between."""
-    runs = poll_runs.select("run_id", "feed", "target", "poll_id", "status").dropDuplicates(["run_id"])
+    runs = poll_runs.select("run_id", "feed", "target", "poll_id", "status").distinct()
     ok = F.col("status") == "succeeded"
     agg = runs.groupBy("feed", "target").agg(
         F.count_if(ok).alias("n_succeeded"),
@@ -72,7 +72,7 @@ def quarantine(records: dict[str, DataFrame], poll_runs: DataFrame) -> DataFrame
         own = F.when(check(), F.lit(reason)) if check else F.lit(None).cast("string")
         parts.append(df.select(F.lit(feed).alias("feed"), "run_id", own.alias("record_reason")))
     rows = reduce(DataFrame.unionByName, parts)
-    status = poll_runs.select("run_id", "status").dropDuplicates(["run_id"])
+    status = poll_runs.select("run_id", "status").distinct()
     reason = (
         F.when(F.col("status").isNull(), F.lit("unknown_run"))
         .when(F.col("status") != "succeeded", F.lit("uncommitted_run"))

@@ -16,12 +16,13 @@ RUN_COLUMNS = ("run_id", "session_id", "poll_id", "feed", "target")
 
 
 def committed_runs(poll_runs: DataFrame) -> DataFrame:
-    """One row per succeeded run; log lines repeated verbatim count once."""
-    return (
-        poll_runs.where(F.col("status") == "succeeded")
-        .select(*RUN_COLUMNS)
-        .dropDuplicates(["run_id"])
-    )
+    """One row per succeeded run; log lines repeated verbatim count once.
+
+    Repeated lines are whole copies, so a plain ``distinct`` removes them.
+    Grouping on every column keeps the aggregation hash-based and lets
+    filters on feed or target pass through it to the scan.
+    """
+    return poll_runs.where(F.col("status") == "succeeded").select(*RUN_COLUMNS).distinct()
 
 
 def with_neighbours(committed: DataFrame, same_session: bool = False) -> DataFrame:

@@ -60,7 +60,7 @@ class AlertStream:
         if new.isEmpty():
             return
         committed = read_batches(self.spark, self.path("runs"), RUNS_SCHEMA, up_to=batch_id).select(
-            *RUNS_SCHEMA.fieldNames()).dropDuplicates(["run_id"])
+            *RUNS_SCHEMA.fieldNames()).distinct()
         runs = lineage.with_neighbours(committed)
         new_polls = new.select(*KEY)
         followers = runs.join(

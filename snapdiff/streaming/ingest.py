@@ -73,7 +73,7 @@ class IngestStream:
         write_batch(new, self.path("runs"), batch_id)
 
         runs = read_batches(self.spark, self.path("runs"), RUNS_SCHEMA, up_to=batch_id).select(
-            *RUNS_SCHEMA.fieldNames()).dropDuplicates(["run_id"])
+            *RUNS_SCHEMA.fieldNames()).distinct()
         buffer = read_batches(self.spark, self.path("buffer"), BUFFER_SCHEMA, up_to=batch_id)
         arrived = buffer.where(F.col("batch") == batch_id).select("feed", "run_id")
         newly = read_batches(self.spark, self.path("runs"), RUNS_SCHEMA).where(

@@ -2,20 +2,20 @@
 
 import pytest
 
-from snapdiff import jobs, reference_sql
+from snapdiff import jobs, expected_sql
 from tests.compare import compare
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("job", reference_sql.jobs_with_sql())
+@pytest.mark.parametrize("job", expected_sql.jobs_with_sql())
 def test_job_matches_sql(spark, data_dir, job, folder):
     root = f"{data_dir}/{folder}"
-    difference = compare(getattr(jobs, job)(spark, root), reference_sql.sql_for(job), root)
+    difference = compare(getattr(jobs, job)(spark, root), expected_sql.sql_for(job), root)
     assert difference is None, difference
 
 
 def test_every_sql_file_names_a_job():
-    for job in reference_sql.jobs_with_sql():
+    for job in expected_sql.jobs_with_sql():
         assert callable(getattr(jobs, job, None)), job
