@@ -9,6 +9,7 @@ from snapdiff.operators.members import (
     KEY,
     departed_label_counts,
     is_new,
+    known,
     new_label_counts,
     presence,
 )
@@ -31,9 +32,12 @@ def member_churn(snap: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def member_register(snap: DataFrame) -> DataFrame:
     """Per feed, target and non-NULL member: first and last poll seen, and in how many polls."""
-    return presence(snap).where(F.col("seen_after").isNull()).select(
-        "feed", "target", "member_key", "first_poll_id", "last_poll_id",
-        F.col("n_polls").cast("bigint").alias("n_polls"))
+    # Grouping on the presence partitioning (feed, target, key) needs no new shuffle.
+    return known(presence(snap)).groupBy("feed", "target", "member_key").agg(
+        F.min("poll_id").alias("first_poll_id"),
+        F.max("poll_id").alias("last_poll_id"),
+        F.count_distinct("poll_id").alias("n_polls"),
+    )
 
 
 def returning_members(snap: DataFrame) -> DataFrame:
@@ -43,8 +47,8 @@ def returning_members(snap: DataFrame) -> DataFrame:
     and starred again is announced as new; this lists those cases with the
     first poll the member was ever seen at.
     """
-    return presence(snap).where(is_new() & F.col("seen_before").isNotNull()).select(
-        *KEY, "member_key", "first_poll_id")
+    return known(presence(snap)).where(is_new() & F.col("seen_before").isNotNull()).select(
+        *KEY, "member_key", "first_poll_id").distinct()
 
 
 def approx_distinct_members(snap: DataFrame, runs: DataFrame, feeds: list[str],

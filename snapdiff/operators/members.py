@@ -53,41 +53,49 @@ def previous_rows(snap: DataFrame) -> DataFrame:
     )
 
 
-PRESENCE_KEY = ["feed", "target", "member_key"]
+PRESENCE_KEY = ["feed", "target", "member_key", "null_group"]
 
 
 def presence(snap: DataFrame) -> DataFrame:
-    """One row per feed, target, non-NULL member key and committed poll holding that key.
+    """Per feed, target, member key, committed poll and label: how many rows hold it.
 
-    Each row carries the poll's neighbours from the lineage, the key's rows in
-    that snapshot counted per label (``labels``: array of (label, n)), and
-    the polls at which the key was seen just before and just after
-    (``seen_before``, ``seen_after``) plus its first and last poll and the
-    number of polls holding it.
+    Each row also carries the poll's neighbours from the lineage and the
+    polls at which the key was seen just before and just after
+    (``seen_before``, ``seen_after``), plus the first poll holding it.
 
     The records are shuffled once, by feed, target and key; the per-label
-    count, the per-poll collect and the window all run on that partitioning
-    without another exchange. A window partition holds one key's polls, so
-    its size is bounded by the number of polls, whatever the target's size,
-    and repeated rows travel as counts.
+    count and the window both run on that partitioning without another
+    exchange. A window partition holds one key's polls, so its size is
+    bounded by the number of polls whatever the target's size, and repeated
+    rows travel as counts. Range frames over ``poll_id`` find the nearest
+    other poll holding the key even when several labels share a poll.
+
+    A NULL key never matches, so NULL keys are grouped per poll
+    (``null_group``): they are never seen at another poll, which makes them
+    new at every compared poll, and they cannot pile up in one partition.
     """
-    keyed = snap.where(F.col("member_key").isNotNull()).repartition(*PRESENCE_KEY)
+    grouped = snap.withColumn(
+        "null_group", F.when(F.col("member_key").isNull(), F.col("poll_id")))
+    keyed = grouped.repartition(*PRESENCE_KEY)
     poll_cols = [*PRESENCE_KEY, "poll_id", "prev_poll_id", "next_poll_id"]
     per_label = keyed.groupBy(*poll_cols, "label").agg(F.count(F.lit(1)).alias("n"))
-    per_poll = per_label.groupBy(*poll_cols).agg(
-        F.sum("n").alias("n"), F.collect_list(F.struct("label", "n")).alias("labels"))
     ordered = Window.partitionBy(*PRESENCE_KEY).orderBy("poll_id")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per_poll.select(
-        *poll_cols, "n", "labels",
-        F.lag("poll_id").over(ordered).alias("seen_before"),
-        F.lead("poll_id").over(ordered).alias("seen_after"),
+    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    after = ordered.rangeBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*PRESENCE_KEY)
+    return per_label.select(
+        *poll_cols, "label", "n",
+        F.max("poll_id").over(before).alias("seen_before"),
+        F.min("poll_id").over(after).alias("seen_after"),
         F.min("poll_id").over(whole).alias("first_poll_id"),
-        F.max("poll_id").over(whole).alias("last_poll_id"),
-        F.count(F.lit(1)).over(whole).alias("n_polls"),
     )
 
 
+def known(rows: DataFrame) -> DataFrame:
+    """Presence rows of non-NULL keys."""
+    return rows.where(F.col("member_key").isNotNull())
+
+
 def is_new() -> Column:
     """A compared poll holds the key but its previous poll did not."""
     return F.col("prev_poll_id").isNotNull() & (
@@ -101,10 +109,8 @@ def is_leaving() -> Column:
 
 
 def _label_counts(rows: DataFrame, poll: str) -> DataFrame:
-    """(feed, target, poll_id, member_key, label, n) from presence rows, per label."""
-    return rows.select(
-        "feed", "target", F.col(poll).alias("poll_id"), "member_key",
-        F.inline("labels"))
+    """(feed, target, poll_id, member_key, label, n) from presence rows."""
+    return rows.select("feed", "target", F.col(poll).alias("poll_id"), "member_key", "label", "n")
 
 
 def _expand(counts: DataFrame) -> DataFrame:
@@ -115,16 +121,9 @@ def _expand(counts: DataFrame) -> DataFrame:
 
 
 def new_label_counts(snap: DataFrame, present: DataFrame | None = None) -> DataFrame:
-    """New rows of every compared poll, counted per key and label.
-
-    A NULL key never matches, so its rows are new at every compared poll;
-    they skip the shuffle by key, which a NULL-heavy feed would overload.
-    """
+    """New rows of every compared poll (NULL keys included), counted per key and label."""
     present = presence(snap) if present is None else present
-    keyed = _label_counts(present.where(is_new()), "poll_id")
-    nulls = (current_rows(snap).where(F.col("member_key").isNull())
-             .groupBy(*KEY, "member_key", "label").agg(F.count(F.lit(1)).alias("n")))
-    return keyed.unionByName(nulls)
+    return _label_counts(present.where(is_new()), "poll_id")
 
 
 def new_rows(snap: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def new_rows(snap: DataFrame) -> DataFrame:
 
 def departed_label_counts(present: DataFrame) -> DataFrame:
     """Rows of each previous snapshot whose key the next snapshot lacks, per key and label."""
-    return _label_counts(present.where(is_leaving()), "next_poll_id")
+    return _label_counts(known(present).where(is_leaving()), "next_poll_id")
 
 
 def departed_rows(snap: DataFrame) -> DataFrame:
