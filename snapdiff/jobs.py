@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapdiff import schemas
 from snapdiff.feeds import MEMBER_FEEDS
-from snapdiff.operators import counters, health, history, inventory, lineage, members
+from snapdiff.operators import counters, health, history, inventory, lineage, members, timing
 from snapdiff.plans import cycle, monitors
 from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
@@ -393,3 +393,16 @@ def stream_ingest_snapshots(spark: SparkSession, root: str, state_dir: str | Non
     query = ingest_stream.watch_ingest(spark, {t: _stream_path(root, t) for t in tables}, state)
     query.awaitTermination()
     return ingest_stream.read_snapshots(spark, state)
+
+
+# ---- timing ---------------------------------------------------------------
+
+def poll_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th percentile and longest run time per feed, target and run status."""
+    return timing.poll_durations(LandedTables(spark, root).poll_runs)
+
+
+def star_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How long after a star was given the monitor first listed it, per repository and login."""
+    tables, runs = _setup(spark, root)
+    return timing.star_arrival_lag(tables.repo_stargazers, runs, tables.poll_runs)
