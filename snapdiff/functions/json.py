@@ -73,3 +73,26 @@ def json_object(doc: Column, path: str = "$") -> Column:
     or ``@``) be looked up whole, which a JSON path cannot do.
     """
     return F.try_variant_get(doc, path, "map<string,variant>")
+
+
+def json_matches(doc: Column, expected: dict) -> Column:
+    """True when every JSON path in ``expected`` holds the given value with the same JSON type.
+
+    Values may be text, integers, floats or booleans; all conditions are
+    joined by AND and a missing or differently typed field gives false.
+    """
+    condition = F.lit(True)
+    for path, value in expected.items():
+        if isinstance(value, bool):
+            field = json_boolean(doc, path)
+        elif isinstance(value, (int, float)):
+            field = json_number(doc, path)
+        else:
+            field = json_string(doc, path)
+        condition = condition & F.coalesce(field == F.lit(value), F.lit(False))
+    return condition
+
+
+def first_array_value(doc: Column, field: str = "value") -> Column:
+    """The string ``field`` of the first element of a JSON array, e.g. an account's first key."""
+    return json_string(doc, f"$[0].{field}")

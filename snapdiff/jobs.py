@@ -19,6 +19,7 @@ from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
 from snapdiff.sinks import delivery, payloads
 from snapdiff.sinks.snapshot_store import SnapshotStore
+from snapdiff.sources import landed
 from snapdiff.sources.landed import LandedTables
 from snapdiff.streaming import alerts as alert_stream
 from snapdiff.streaming import ingest as ingest_stream
@@ -406,3 +407,40 @@ def star_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """How long after a star was given the monitor first listed it, per repository and login."""
     tables, runs = _setup(spark, root)
     return timing.star_arrival_lag(tables.repo_stargazers, runs, tables.poll_runs)
+
+
+# ---- building blocks ------------------------------------------------------
+
+def _scan_job(table: str, scan):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return scan(spark, f"{root.rstrip('/')}/{table}.parquet")
+    job.__name__ = scan.__name__
+    job.__doc__ = scan.__doc__
+    return job
+
+
+scan_stargazers = _scan_job("repo_stargazers", landed.scan_stargazers)
+scan_watchers = _scan_job("repo_watchers", landed.scan_watchers)
+scan_forks = _scan_job("repo_forks", landed.scan_forks)
+scan_issues = _scan_job("repo_issues", landed.scan_issues)
+scan_followers = _scan_job("org_followers", landed.scan_followers)
+scan_releases = _scan_job("repo_releases", landed.scan_releases)
+scan_formulae = _scan_job("formula_analytics", landed.scan_formulae)
+
+
+def project_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed membership record reduced to its member key and display label."""
+    return ingest_snapshot_rows(spark, root)
+
+
+def new_member_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, target and compared poll with new members: how many, and their sorted names."""
+    tables, runs = _setup(spark, root)
+    snap = monitors.member_snapshots(tables, runs)
+    return members.name_rollup(members.new_label_counts(snap), members.KEY)
+
+
+def net_download_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository and compared poll: the net download change and whether alerts may go out."""
+    return asset_download_deltas(spark, root).select(
+        "target", "poll_id", "net_delta", "gate_open").distinct()

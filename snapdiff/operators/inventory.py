@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.json import json_boolean, json_doc, json_number, json_string
+from snapdiff.functions.json import first_array_value, json_doc, json_matches, json_string
 from snapdiff.functions.text import endpoint_account_name
 
 # Listing relation of each resource kind.
@@ -65,23 +65,20 @@ def conformance_rule() -> Column:
     """
     props = json_doc("properties")
     sku = json_doc("sku")
-    state_ok = json_string(props, "$.provisioningState") == "Succeeded"
+    state_ok = json_matches(props, {"$.provisioningState": "Succeeded"})
     location_ok = F.col("location") == F.col("expected_location")
     rule = (
         F.when(F.col("kind") == "resource_group", location_ok & state_ok)
         .when(F.col("kind") == "storage_account",
               (F.col("account_kind") == F.col("storage_kind"))
-              & (json_string(sku, "$.name") == "Standard_LRS")
-              & (json_string(sku, "$.tier") == "Standard"))
+              & json_matches(sku, {"$.name": "Standard_LRS", "$.tier": "Standard"}))
         .when(F.col("kind") == "log_analytics_workspace", location_ok)
         .when(F.col("kind") == "file_share",
-              (json_string(props, "$.accessTier") == "TransactionOptimized")
-              & (json_number(props, "$.shareQuota") == 5120))
+              json_matches(props, {"$.accessTier": "TransactionOptimized", "$.shareQuota": 5120}))
         .when(F.col("kind") == "container_instance", state_ok)
         .when(F.col("kind") == "container_registry",
-              (json_boolean(props, "$.adminUserEnabled") == F.lit(True))
-              & (json_string(sku, "$.name") == "Standard")
-              & (json_string(sku, "$.tier") == "Standard"))
+              json_matches(props, {"$.adminUserEnabled": True})
+              & json_matches(sku, {"$.name": "Standard", "$.tier": "Standard"}))
     )
     return F.coalesce(rule, F.lit(False))
 
@@ -138,7 +135,7 @@ def exports(expected: DataFrame, listed: DataFrame, keys: DataFrame) -> DataFram
         F.try_element_at(key_rel, F.col("kind")).alias("relation"))
     key_rows = keys.select(
         "relation", "subscription_id", "resource_group", "name",
-        json_string(json_doc("keys"), "$[0].value").alias("first_key"), "primary_shared_key")
+        first_array_value(json_doc("keys")).alias("first_key"), "primary_shared_key")
     workspaces = (
         normalise_resources(listed).where(F.col("kind") == "log_analytics_workspace")
         .groupBy("subscription_id", "resource_group", "name")
