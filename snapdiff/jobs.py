@@ -27,7 +27,7 @@ from snapdiff.streaming import ingest as ingest_stream
 
 def _setup(spark: SparkSession, root: str, same_session: bool = False):
     tables = LandedTables(spark, root)
-    runs = lineage.lineage(tables.poll_runs, same_session)
+    runs = lineage.for_record_joins(lineage.lineage(tables.poll_runs, same_session))
     return tables, runs
 
 

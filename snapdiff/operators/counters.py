@@ -112,14 +112,16 @@ def install_windows(formulae: DataFrame, runs: DataFrame) -> DataFrame:
     whole name is one key, dots, ``@`` and ``+`` included. A count counts
     only if it is a JSON integer. Repeated records of a run are identical.
     """
-    rows = _committed(formulae, runs, "formulae", ["formula_name", "analytics"]).distinct()
+    rows = _committed(formulae, runs, "formulae", ["formula_name", "analytics"])
     doc = json_doc("analytics")
     counts = [
         json_integer(F.try_element_at(json_object(doc, f"$.install['{w}']"), F.col("formula_name")))
         .alias(f"installs_{w}")
         for w in WINDOWS
     ]
-    return rows.select(*RUN_KEYS, *counts)
+    # Extract first, then drop the repeated records: the shuffle carries three
+    # numbers per record instead of the whole analytics document.
+    return rows.select(*RUN_KEYS, *counts).distinct()
 
 
 def install_deltas(installs: DataFrame) -> DataFrame:
