@@ -9,6 +9,7 @@ empty or partial landing never changes the columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff import schemas
 
@@ -39,6 +40,28 @@ class LandedTables:
             return self.read(table)
         raise AttributeError(table)
 
+    def for_polls(self, poll_ids: list[int]) -> "LandedTables":
+        """The same tables with feed records limited to the given polls.
+
+        Incremental work (one poll, one streaming batch) then reads only the
+        records of the polls it compares: the ``poll_id`` filter reaches the
+        Parquet scan, where row-group statistics or a poll-partitioned layout
+        skip the rest.
+        """
+        return _PollTables(self.spark, self.root, self.fmt, sorted(set(poll_ids)))
+
+
+class _PollTables(LandedTables):
+    def __init__(self, spark: SparkSession, root: str, fmt: str, poll_ids: list[int]):
+        super().__init__(spark, root, fmt)
+        self.poll_ids = poll_ids
+
+    def read(self, table: str) -> DataFrame:
+        df = super().read(table)
+        if table != "poll_runs" and "poll_id" in df.columns:
+            df = df.where(F.col("poll_id").isin(*self.poll_ids))
+        return df
+
 
 def scan_stargazers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Who starred each repository: owner, repo, login per poll run."""

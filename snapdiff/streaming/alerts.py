@@ -67,7 +67,9 @@ class AlertStream:
             new_polls.withColumnRenamed("poll_id", "prev_poll_id"), ["feed", "target", "prev_poll_id"]
         ).select(*KEY)
         affected = new_polls.unionByName(followers).distinct()
-        alerts = monitors.all_alerts(self.tables, lineage.focus(runs, affected))
+        focused = lineage.focus(runs, affected).checkpoint()
+        tables = self.tables.for_polls(lineage.poll_ids(focused))
+        alerts = monitors.all_alerts(tables, focused)
         write_batch(alerts, self.path("alerts"), batch_id)
         write_batch(affected, self.path("computed"), batch_id)
 
