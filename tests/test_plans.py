@@ -11,6 +11,7 @@ PLANNED = [
     "replay_alerts", "new_members", "member_churn", "member_first_seen", "returning_members",
     "asset_download_deltas", "install_window_deltas", "inventory_audit", "inventory_exports",
     "quarantine_records", "poll_coverage", "filter_targets", "approx_distinct_members",
+    "route_alerts",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 PAIR_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
