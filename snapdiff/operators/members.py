@@ -38,11 +38,6 @@ def snapshots(records_by_feed: dict[MemberFeed, DataFrame], runs: DataFrame) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def current_rows(snap: DataFrame) -> DataFrame:
-    """Records of non-baseline snapshots: those that are compared with a previous one."""
-    return snap.where(F.col("prev_poll_id").isNotNull()).select(*KEY, "member_key", "label")
-
-
 def previous_rows(snap: DataFrame) -> DataFrame:
     """Records of every snapshot that a later poll is compared with, relabelled to that poll."""
     return snap.where(F.col("next_poll_id").isNotNull()).select(
@@ -184,10 +179,6 @@ def latest_rows(snap: DataFrame) -> DataFrame:
     return snap.where(F.col("next_poll_id").isNull()).select(*KEY, "member_key", "label")
 
 
-def feed_is(feeds: list[str]) -> Column:
-    return F.col("feed").isin(*feeds)
-
-
 def for_targets(df: DataFrame, watchlist: list[str] | DataFrame, on: str = "target") -> DataFrame:
     """Rows whose ``on`` column equals a watchlist entry exactly.
 
