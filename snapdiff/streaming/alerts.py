@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from snapdiff import schemas
 from snapdiff.operators import lineage
 from snapdiff.plans import monitors
+from snapdiff.session import checkpoint_root
 from snapdiff.sources.landed import LandedTables
 from snapdiff.streaming._batches import read_batches, write_batch
 
@@ -47,6 +48,7 @@ class AlertStream:
         self.spark = spark
         self.tables = tables
         self.state_dir = state_dir.rstrip("/")
+        checkpoint_root(spark)  # each batch cuts lineage with checkpoint()
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
