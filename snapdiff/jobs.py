@@ -33,9 +33,15 @@ def _setup(spark: SparkSession, root: str, same_session: bool = False):
 
 # ---- poll log -------------------------------------------------------------
 
-def poll_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """Each committed feed, target and poll with the poll it is compared with."""
-    return lineage.polls_log(LandedTables(spark, root).poll_runs)
+def poll_lineage(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Each committed feed, target and poll with the poll it is compared with.
+
+    The polls are appended to the stored polls log (a repeated poll is a
+    no-op, an older one is rejected) and the log is read back.
+    """
+    store = _store(spark, state_dir, "polls")
+    runs = lineage.lineage(LandedTables(spark, root).poll_runs)
+    return cycle.commit_polls(store, runs).select(*schemas.POLLS.fieldNames())
 
 
 # ---- membership feeds -----------------------------------------------------

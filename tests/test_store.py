@@ -63,3 +63,11 @@ def test_a_poll_older_than_the_last_commit_is_rejected(spark, tmp_path):
     cycle.advance(store, tables, runs, F.col("poll_id") >= 3, alert=False)
     with pytest.raises(ValueError):
         cycle.advance(store, tables, runs, F.col("poll_id") == 2)
+
+
+def test_polls_log_append_is_idempotent(spark, tmp_path):
+    root = landing().write(spark, tmp_path)
+    state = str(tmp_path / "polls")
+    first = sorted_rows(jobs.poll_lineage(spark, root, state))
+    assert sorted_rows(jobs.poll_lineage(spark, root, state)) == first
+    assert [r[2:4] for r in first if r[0] == "watchers"] == [(2, None), (4, 2)]
