@@ -61,3 +61,16 @@ def test_an_unchanged_snapshot_gives_nothing(spark, tmp_path):
     for r in jobs.member_churn(spark, root).collect():
         counts[(r.n_new, r.n_departed, r.total)] += 1
     assert counts == {(0, 0, 3): 2}
+
+
+def test_hot_target_with_null_keys_and_a_repeated_key(spark, tmp_path):
+    # One target holds most rows: many NULL logins and one login repeated many times.
+    hot = [("succeeded", [None] * 40 + ["ann"] * 30 + ["bob"]),
+           ("succeeded", [None] * 35 + ["ann"] * 25),
+           ("failed", ["cy"] * 10),
+           ("succeeded", [None] * 20 + ["ann"] * 5 + ["bob", "cy"])]
+    history = {"hot/repo": hot, "o/a": [("succeeded", ["dee"]), ("succeeded", ["dee", "eve"])]}
+    root = land(history).write(spark, tmp_path)
+    assert new_of(spark, root) == brute_force_new(history)
+    alerts = {(r.target, r.poll_id): (r.n_new, r.total) for r in jobs.replay_alerts(spark, root).collect()}
+    assert alerts == {("hot/repo", 2): (35, 60), ("hot/repo", 4): (22, 27), ("o/a", 2): (1, 2)}
