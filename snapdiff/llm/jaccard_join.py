@@ -108,15 +108,15 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, threshold: int) ->
                                      minlength=(end - row) * RANGES).clip(max=255).astype(np.uint8)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(row, end - row),
-                    "text_key": batch.column(2).slice(row, end - row),
+                    "row_key": batch.column(2).slice(row, end - row),
                     "set_id": pa.array(_set_ids(hashes, bounds)), "n_shingles": pa.array(sizes, pa.int64()),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix.view(np.int64))),
                     "ranges": pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(RANGES), end - row, [None, pa.py_buffer(ranges)]).cast(pa.binary())})
 
-    schema = (f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_key long, set_id long, "
+    schema = (f"doc_id {docs.schema[id_col].dataType.simpleString()}, row_key long, set_id long, "
               "n_shingles long, prefix array<long>, ranges binary")
-    return texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(sign, schema).checkpoint()
+    return texts.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInArrow(sign, schema).checkpoint()
 
 
 def _key_map(keys: DataFrame) -> np.ndarray:
@@ -135,26 +135,38 @@ def _marked(key_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (key_map[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _postings(signatures: DataFrame) -> DataFrame:
-    """The prefix shingles that two or more texts share: token, set_id, n, pos."""
-    repeated = (signatures.select(F.explode("prefix").alias("token")).groupBy("token").count()
-                .where("count > 1").select("token"))
-    shared = signatures.sparkSession.sparkContext.broadcast(_key_map(repeated))
+def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    """The prefix shingles that two or more sets share: token, set_id, n, pos.
+
+    Of equal sets one row takes part. The maps let a few more rows and shingles
+    through, which link with nothing new.
+    """
+    spark = signatures.sparkSession
+    chosen = spark.sparkContext.broadcast(_key_map(sets.select("row_key")))
+    prefixes = signatures.where("n_shingles > 0").select("row_key", "set_id", "n_shingles", "prefix")
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(_marked(chosen.value, batch.column(0).to_numpy())))
+            yield pa.RecordBatch.from_pydict({"token": batch.column(3).flatten()})
+
+    repeated = prefixes.mapInArrow(tokens, "token long").groupBy("token").count().where("count > 1").select("token")
+    shared = spark.sparkContext.broadcast(_key_map(repeated))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefix = batch.column(2)
+            batch = batch.filter(pa.array(_marked(chosen.value, batch.column(0).to_numpy())))
+            prefix = batch.column(3)
             tokens = prefix.flatten().to_numpy()
-            counts = prefix.value_lengths().to_numpy()
-            starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+            counts = prefix.value_lengths().to_numpy().astype(np.int64)
             at = np.flatnonzero(_marked(shared.value, tokens))
             owner = np.repeat(np.arange(len(counts)), counts)[at]
             yield pa.RecordBatch.from_pydict({
-                "token": pa.array(tokens[at]), "set_id": batch.column(0).take(pa.array(owner)),
-                "n": batch.column(1).take(pa.array(owner)), "pos": pa.array(at - starts[owner], pa.int64())})
+                "token": pa.array(tokens[at]), "set_id": batch.column(1).take(pa.array(owner)),
+                "n": batch.column(2).take(pa.array(owner)),
+                "pos": pa.array(at - (np.cumsum(counts) - counts)[owner], pa.int64())})
 
-    return (signatures.where("n_shingles > 0").select("set_id", "n_shingles", "prefix")
-            .mapInArrow(pick, "token long, set_id long, n long, pos long").distinct().checkpoint())
+    return prefixes.mapInArrow(pick, "token long, set_id long, n long, pos long")
 
 
 def _candidates(pairs: DataFrame, threshold: int) -> DataFrame:
@@ -175,7 +187,7 @@ def _candidates(pairs: DataFrame, threshold: int) -> DataFrame:
 def _may_differ_little(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Suffix filter: sizes per hash range differ by no more than two similar sets can."""
     sides = [sets.select(F.col("set_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("ranges").alias(f"{s}_ranges"),
-                         F.col("text_key").alias(f"{s}_text")) for s in ("a", "b")]
+                         F.col("row_key").alias(f"{s}_row")) for s in ("a", "b")]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,17 +196,17 @@ def _may_differ_little(pairs: DataFrame, sets: DataFrame, threshold: int) -> Dat
             total = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
             least = -(-threshold * total // (100 + threshold))
             ok = np.abs(x - y).sum(axis=1) <= total - 2 * least
-            yield batch.select(["a", "b", "a_text", "b_text"]).filter(pa.array(ok))
+            yield batch.select(["a", "b", "a_row", "b_row"]).filter(pa.array(ok))
 
     return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .select("a", "b", "a_text", "b_text", "a_n", "b_n", "a_ranges", "b_ranges")
-            .mapInArrow(keep, "a long, b long, a_text long, b_text long").checkpoint())
+            .select("a", "b", "a_row", "b_row", "a_n", "b_n", "a_ranges", "b_ranges")
+            .mapInArrow(keep, "a long, b long, a_row long, b_row long").checkpoint())
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs a, b whose whole sets are similar enough."""
     pairs = _may_differ_little(pairs, sets, threshold)
-    keys = pairs.select("a_text").union(pairs.select("b_text"))
+    keys = pairs.select("a_row").union(pairs.select("b_row"))
     wanted = pairs.sparkSession.sparkContext.broadcast(_key_map(keys))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,14 +250,14 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     signatures = _signatures(docs, id_col, text_col, threshold)
     sets = (signatures.where("n_shingles > 0").groupBy("set_id")
             .agg(F.first("n_shingles").alias("n"), F.first("ranges").alias("ranges"),
-                 F.min("text_key").alias("text_key")))
-    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
-    postings = _postings(signatures)
+                 F.min("row_key").alias("row_key")).checkpoint())
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key"))
+    postings = _postings(signatures, sets)
 
     # Each shared shingle links its texts with one of them.
     first = (postings.groupBy("token").agg(F.min(F.struct("set_id", "n", "pos")).alias("first"),
                                            F.max("set_id").alias("last")).where("first.set_id < last"))
-    with_first = postings.join(first, "token").where("set_id <> first.set_id")
+    with_first = postings.join(first.select("token", "first"), "token").where("set_id <> first.set_id").checkpoint()
     stars = with_first.select(F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("pos").alias("x_pos"),
                               F.col("first.set_id").alias("y"), F.col("first.n").alias("y_n"),
                               F.col("first.pos").alias("y_pos"))
