@@ -5,13 +5,15 @@ their union. The join finds every such link without comparing all texts:
 
 1. Shingles get one global order, rare ones first. Two similar sets must then
    share a shingle in a short prefix of each, so only prefixes are joined.
-2. A pair's sizes and the places of its first shared shingle bound the overlap
-   from above (length and positional filter). Counts of the remaining shingles
-   per hash range bound the difference from below (suffix filter).
+2. A pair's sizes and the places of a shared shingle bound the overlap from
+   above (length and positional filter); shingles that no other text has in its
+   prefix never count as shared. Counts of shingles per hash range bound the
+   difference from below (suffix filter).
 3. Pairs that pass are verified once, exactly, on their whole sets.
 
 Equal sets count as one from the start. Groups of near copies are not paired
-in full: each shared shingle first links its texts with one of them, and only
+in full: each shared shingle first links its texts with the most central of them
+(the one with the fewest shingles of its own, as the original of the copies has), and only
 texts that are still in different groups are paired after that. Links left out
 this way run within one group, so the groups are the same.
 
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components
@@ -136,8 +138,10 @@ def _marked(key_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
-    """The prefix shingles that two or more sets share: token, set_id, n, pos.
+    """The prefix shingles that two or more sets share, with the sets that have them.
 
+    Returns token, set_id, n (the set's size), own (how many of its prefix
+    shingles no other set has) and pos (the token's place among the others).
     Of equal sets one row takes part. The maps let a few more rows and shingles
     through, which link with nothing new.
     """
@@ -161,27 +165,29 @@ def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
             counts = prefix.value_lengths().to_numpy().astype(np.int64)
             at = np.flatnonzero(_marked(shared.value, tokens))
             owner = np.repeat(np.arange(len(counts)), counts)[at]
+            common = np.bincount(owner, minlength=len(counts))
             yield pa.RecordBatch.from_pydict({
                 "token": pa.array(tokens[at]), "set_id": batch.column(1).take(pa.array(owner)),
-                "n": batch.column(2).take(pa.array(owner)),
-                "pos": pa.array(at - (np.cumsum(counts) - counts)[owner], pa.int64())})
+                "n": batch.column(2).take(pa.array(owner)), "own": pa.array((counts - common)[owner]),
+                "pos": pa.array(np.arange(len(at)) - (np.cumsum(common) - common)[owner])})
 
-    return prefixes.mapInArrow(pick, "token long, set_id long, n long, pos long")
+    return prefixes.mapInArrow(pick, "token long, set_id long, n long, own long, pos long")
 
 
-def _candidates(pairs: DataFrame, threshold: int) -> DataFrame:
-    """Distinct pairs a < b that pass the length and the positional filter.
+def _may_overlap(threshold: int) -> str:
+    """Length and positional filter of two postings x and y of one shingle.
 
-    ``pairs`` has a row for each shared prefix shingle: the sets x and y, their
-    sizes and the shingle's place in each. At most min(x_pos, y_pos) shared
-    shingles come before it, and the shorter remainder bounds those after it.
+    At most min(x_pos, y_pos) shared shingles come before it, and the shorter
+    remainder bounds those from it on.
     """
-    most = F.expr("least(x_pos, y_pos) + least(x_n - x_pos, y_n - y_pos)")
-    return (pairs.where(f"100 * least(x_n, y_n) >= {threshold} * greatest(x_n, y_n)")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
-                    (F.col("x_n") + F.col("y_n")).alias("n"), most.alias("most"))
-            .groupBy("a", "b", "n").agg(F.min("most").alias("most"))
-            .where(f"{100 + threshold} * most >= {threshold} * n").select("a", "b"))
+    most = "(least(x_pos, y_pos) + least(x_n - x_own - x_pos, y_n - y_own - y_pos))"
+    return (f"100 * least(x_n, y_n) >= {threshold} * greatest(x_n, y_n) "
+            f"and {100 + threshold} * {most} >= {threshold} * (x_n + y_n)")
+
+
+def _side(name: str, source: str = "") -> list[Column]:
+    return [F.col(source + column).alias(name if column == "set_id" else f"{name}_{column}")
+            for column in ("set_id", "n", "own", "pos")]
 
 
 def _may_differ_little(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -204,7 +210,8 @@ def _may_differ_little(pairs: DataFrame, sets: DataFrame, threshold: int) -> Dat
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs a, b whose whole sets are similar enough."""
+    """The pairs of sets x, y, each tested once, whose whole sets are similar enough."""
+    pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     pairs = _may_differ_little(pairs, sets, threshold)
     keys = pairs.select("a_row").union(pairs.select("b_row"))
     wanted = pairs.sparkSession.sparkContext.broadcast(_key_map(keys))
@@ -255,27 +262,25 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     postings = _postings(signatures, sets)
 
     # Each shared shingle links its texts with one of them.
-    first = (postings.groupBy("token").agg(F.min(F.struct("set_id", "n", "pos")).alias("first"),
-                                           F.max("set_id").alias("last")).where("first.set_id < last"))
-    with_first = postings.join(first.select("token", "first"), "token").where("set_id <> first.set_id").checkpoint()
-    stars = with_first.select(F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("pos").alias("x_pos"),
-                              F.col("first.set_id").alias("y"), F.col("first.n").alias("y_n"),
-                              F.col("first.pos").alias("y_pos"))
-    known = components(_verified(_candidates(stars, threshold), texts, sets, threshold))
+    first = (postings.groupBy("token")
+             .agg(F.min(F.struct("own", "set_id", "n", "pos")).alias("first"),
+                  F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+             .where("low < high").select("token", "first"))
+    with_first = postings.join(first, "token").where("set_id <> first.set_id").checkpoint()
+    stars = with_first.select(*_side("x"), *_side("y", "first.")).where(_may_overlap(threshold))
+    known = components(_verified(stars, texts, sets, threshold))
 
     # Pairs that are still apart, among the texts of each shingle.
-    apart = (with_first.select("token", "set_id", "n", "pos")
+    apart = (with_first.select("token", "set_id", "n", "own", "pos")
              .join(known.toDF("set_id", "root"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
-    mixed = apart.groupBy("token").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("token")
+    mixed = (apart.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("token"))
     apart = apart.join(mixed, "token").checkpoint()
-    x = apart.select("token", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("pos").alias("x_pos"),
-                     F.col("root").alias("x_root"))
-    y = apart.select("token", F.col("set_id").alias("y"), F.col("n").alias("y_n"), F.col("pos").alias("y_pos"),
-                     F.col("root").alias("y_root"))
-    pairs = x.join(y, "token").where(
-        f"x < y and x_root <> y_root and 100 * least(x_n, y_n) >= {threshold} * greatest(x_n, y_n)")
-    links = _verified(_candidates(pairs, threshold), texts, sets, threshold)
+    pairs = (apart.select("token", *_side("x"), F.col("root").alias("x_root"))
+             .join(apart.select("token", *_side("y"), F.col("root").alias("y_root")), "token")
+             .where("x < y and x_root <> y_root").where(_may_overlap(threshold)))
+    links = _verified(pairs, texts, sets, threshold)
     roots = components(links.union(known.select("node", "root")))
 
     grouped = (signatures.select("doc_id", "set_id", "n_shingles")
