@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components
@@ -41,6 +41,8 @@ COUNT_SLOTS = 1 << 20
 #: Bits of the map that marks the keys worth shuffling (8 MB); a full map only filters less.
 MAP_BITS = 1 << 26
 RANGES = 64
+#: A shingle is rare if so many sets at most have it in their prefix.
+RARE = 10
 _COUNT_ROWS = 64
 
 
@@ -264,14 +266,22 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Each shared shingle links its texts with one of them.
     first = (postings.groupBy("token")
              .agg(F.min(F.struct("own", "set_id", "n", "pos")).alias("first"),
-                  F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-             .where("low < high").select("token", "first"))
+                  F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n_sets"))
+             .where("low < high").select("token", "first", "n_sets"))
     with_first = postings.join(first, "token").where("set_id <> first.set_id").checkpoint()
     stars = with_first.select(*_side("x"), *_side("y", "first.")).where(_may_overlap(threshold))
     known = components(_verified(stars, texts, sets, threshold))
 
-    # Pairs that are still apart, among the texts of each shingle.
-    apart = (with_first.select("token", "set_id", "n", "own", "pos")
+    # Pairs that are still apart, among the texts of each shingle. Two texts that
+    # share a rare shingle are found by it; for a common one they count as sharing none.
+    by_set = Window.partitionBy("set_id")
+    rare = F.when(F.col("n_sets") <= RARE, 1).otherwise(0)
+    common = F.col("n_sets") > RARE
+    apart = (with_first.select("token", "set_id", "n", "own", "pos", "n_sets")
+             .withColumn("rare", F.sum(rare).over(by_set))
+             .withColumn("rare_before", F.sum(rare).over(by_set.orderBy("pos")))
+             .select("token", "set_id", "n", F.when(common, F.col("own") + F.col("rare")).otherwise(F.col("own")).alias("own"),
+                     F.when(common, F.col("pos") - F.col("rare_before")).otherwise(F.col("pos")).alias("pos"))
              .join(known.toDF("set_id", "root"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
     mixed = (apart.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
