@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components
 from snapdiff.llm.shingles import all_shingles, mix, shingle_sets
+from snapdiff.llm.slot_counts import slot_counts
 from snapdiff.session import checkpoint_root
 
 THRESHOLD = 75
@@ -43,43 +44,12 @@ MAP_BITS = 1 << 26
 RANGES = 64
 #: A shingle is rare if so many sets at most have it in their prefix.
 RARE = 10
-_COUNT_ROWS = 64
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNT_SLOTS.bit_length() + 1)).astype(np.int64)
 
 
-def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often the shingles of each slot occur in all texts."""
-    width = COUNT_SLOTS // _COUNT_ROWS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_SLOTS, np.uint32)
-        for batch in batches:
-            for hashes in all_shingles(batch.column(0)):
-                total += np.bincount(_slot(hashes), minlength=COUNT_SLOTS).astype(np.uint32)
-        rows = [(i, part.tobytes()) for i, part in enumerate(total.reshape(-1, width)) if part.any()]
-        yield pa.RecordBatch.from_pydict({"part": pa.array([r[0] for r in rows], pa.int32()),
-                                          "counts": pa.array([r[1] for r in rows], pa.binary())})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
-        clipped = {k: np.minimum(v, 2**32 - 1).astype(np.uint32).tobytes() for k, v in total.items()}
-        yield pa.RecordBatch.from_pydict({"part": pa.array(clipped.keys(), pa.int32()),
-                                          "counts": pa.array(clipped.values(), pa.binary())})
-
-    schema = "part int, counts binary"
-    rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    out = np.zeros((_COUNT_ROWS, width), np.uint32)
-    for part, counts in rows:
-        out[part] = np.frombuffer(counts, np.uint32)
-    return out.ravel()
-
-
 def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One 64-bit identity for each set, from its size and members."""
     sums = np.zeros(len(hashes) + 1, np.uint64)
@@ -91,14 +61,16 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, threshold: int) ->
     """Per text: identity and size of its set, its prefix and its counts per hash range."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    counts = spark.sparkContext.broadcast(_shingle_counts(texts.select("text")))
+    counts = spark.sparkContext.broadcast(slot_counts(
+        texts.select("text"), lambda batch: map(_slot, all_shingles(batch.column(0))), COUNT_SLOTS)
+        .clip(max=2**20 - 1).astype(np.uint32))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, hashes, bounds in shingle_sets(batch.column(1)):
                 sizes = np.diff(bounds)
                 # The shingle's place in the global order, and its name from here on.
-                ranks = (np.minimum(counts.value[_slot(hashes)], 2**20 - 1).astype(np.uint64) << np.uint64(44)
+                ranks = (counts.value[_slot(hashes)].astype(np.uint64) << np.uint64(44)
                          | hashes & np.uint64(2**44 - 1))
                 keep = sizes - -(-threshold * sizes // 100) + (sizes > 0)
                 ends = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
@@ -244,17 +216,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: in
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint())
 
 
-def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        threshold: int = THRESHOLD) -> DataFrame:
-    """Group texts that are linked, directly or through others, by shingle similarity.
-
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set)
-    and ``component_id``, the smallest ``doc_id`` of the group. NULL and empty
-    texts and texts without words have no shingles and link with nothing, so
-    their ``component_id`` is their own id. Repeated rows are kept and grouped.
-    Rows with a NULL id take part; a group of only such rows has a NULL
-    ``component_id``. Other columns are not read.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> DataFrame:
+    """Every row's set and the root of its group: doc_id, row_key, set_id, n_shingles, root."""
     checkpoint_root(docs.sparkSession)
     signatures = _signatures(docs, id_col, text_col, threshold)
     sets = (signatures.where("n_shingles > 0").groupBy("set_id")
@@ -292,10 +255,23 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .where("x < y and x_root <> y_root").where(_may_overlap(threshold)))
     links = _verified(pairs, texts, sets, threshold)
     roots = components(links.union(known.select("node", "root")))
+    return (signatures.select("doc_id", "row_key", "set_id", "n_shingles")
+            .join(roots.toDF("set_id", "root"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
 
-    grouped = (signatures.select("doc_id", "set_id", "n_shingles")
-               .join(roots.toDF("set_id", "root"), "set_id", "left")
-               .withColumn("root", F.coalesce("root", "set_id")))
+
+def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        threshold: int = THRESHOLD) -> DataFrame:
+    """Group texts that are linked, directly or through others, by shingle similarity.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set)
+    and ``component_id``, the smallest ``doc_id`` of the group. NULL and empty
+    texts and texts without words have no shingles and link with nothing, so
+    their ``component_id`` is their own id. Repeated rows are kept and grouped.
+    Rows with a NULL id take part; a group of only such rows has a NULL
+    ``component_id``. Other columns are not read.
+    """
+    grouped = _grouped(docs, id_col, text_col, threshold)
     smallest = (grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return (grouped.join(smallest, "root", "left")
             .select("doc_id", "n_shingles",
@@ -303,6 +279,33 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     .alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      threshold: int = THRESHOLD) -> DataFrame:
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Texts without words are all kept. Only documents of groups with two or more
+    rows are shuffled; the others stay where they are read.
+    """
+    groups = _grouped(docs, id_col, text_col, threshold).where("n_shingles > 0").checkpoint()
+    chosen = groups.groupBy("root").agg(F.min(F.struct("doc_id", "row_key")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copied = groups.join(chosen, "root").select("row_key").checkpoint()
+    marks = docs.sparkSession.sparkContext.broadcast(_key_map(copied))
+    names = docs.columns
+    keyed = docs.select("*", F.xxhash64(id_col, text_col).alias("row_key")).toDF(*map(str, range(len(names))), "row_key")
+
+    def having(marked: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(batch.num_columns - 1).to_numpy()
+                yield batch.filter(pa.array(_marked(marks.value, keys) == marked))
+
+        return keyed.mapInArrow(pick, keyed.schema)
+
+    singles = having(True).join(copied.distinct(), "row_key", "left_anti")
+    firsts = having(True).join(chosen.select("kept.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return having(False).unionByName(singles).unionByName(firsts).drop("row_key").toDF(*names)
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return similar_text_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -55,15 +55,10 @@ def _repeated_words(tokens: str) -> list[tuple[str, Column]]:
     ]
 
 
-def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measure every document and evaluate every rule.
-
-    Returns one row per input row: the id, the measurements as longs and
-    ``failed``, the bits of the failed rules. A NULL text counts as empty. Other
-    columns are not read.
-    """
+def _measured(docs: DataFrame, kept: Column, text_col: str) -> DataFrame:
+    """``kept`` as the column row, the measurements and the failure bits."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    out = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumns({
+    out = docs.select(kept.alias("row"), text.alias("text")).withColumns({
         "tokens": words("text"),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         "n_symbols": F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long"),
@@ -72,7 +67,7 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     for name, step in _repeated_words("tokens"):
         out = out.withColumn(name, step)
     out = out.select(
-        "doc_id", F.size("tokens").cast("long").alias("n_words"),
+        "row", F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
         F.size("lines").cast("long").alias("n_lines"), "n_capitals")
@@ -84,6 +79,23 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return out.withColumn("failed", failed)
 
 
+def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Measure every document and evaluate every rule.
+
+    Returns one row per input row: doc_id, the measurements as longs and
+    ``failed``, the bits of the failed rules. A NULL text counts as empty. Other
+    columns are not read.
+    """
+    return _measured(docs, F.col(id_col), text_col).withColumnRenamed("row", "doc_id")
+
+
+def passing_documents(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The documents that pass every rule of a policy, with all their columns."""
+    # A filter would be pushed below the measurements and repeat them in every condition.
+    kept = F.explode(F.when(passes(policy), F.array("row"))).alias("row")
+    return _measured(docs, F.struct("*"), text_col).select(kept).select("row.*")
+
+
 def passes(policy: str) -> Column:
     """Whether a ledger row passes every rule of a policy."""
     return F.col("failed").bitwiseAND(F.lit(policy_mask(policy)).cast("long")) == 0
