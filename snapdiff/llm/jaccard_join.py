@@ -148,20 +148,20 @@ def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
     return prefixes.mapInArrow(pick, "token long, set_id long, n long, own long, pos long")
 
 
-def _may_overlap(threshold: int) -> str:
+def _may_overlap(threshold: int, before: str = "pos") -> str:
     """Length and positional filter of two postings x and y of one shingle.
 
-    At most min(x_pos, y_pos) shared shingles come before it, and the shorter
-    remainder bounds those from it on.
+    The smaller of the ``before`` columns bounds the shared shingles that come
+    before it, and the shorter remainder those from it on.
     """
-    most = "(least(x_pos, y_pos) + least(x_n - x_own - x_pos, y_n - y_own - y_pos))"
+    most = f"(least(x_{before}, y_{before}) + least(x_n - x_own - x_pos, y_n - y_own - y_pos))"
     return (f"100 * least(x_n, y_n) >= {threshold} * greatest(x_n, y_n) "
             f"and {100 + threshold} * {most} >= {threshold} * (x_n + y_n)")
 
 
-def _side(name: str, source: str = "") -> list[Column]:
+def _side(name: str, source: str = "", columns: tuple[str, ...] = ("set_id", "n", "own", "pos")) -> list[Column]:
     return [F.col(source + column).alias(name if column == "set_id" else f"{name}_{column}")
-            for column in ("set_id", "n", "own", "pos")]
+            for column in columns]
 
 
 def _may_differ_little(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -236,7 +236,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> Dat
     known = components(_verified(stars, texts, sets, threshold))
 
     # Pairs that are still apart, among the texts of each shingle. Two texts that
-    # share a rare shingle are found by it; for a common one they count as sharing none.
+    # share a rare shingle are found by it. A common one then counts as the first that
+    # they share, with no rare one: where that is wrong, another shingle finds them.
     by_set = Window.partitionBy("set_id")
     rare = F.when(F.col("n_sets") <= RARE, 1).otherwise(0)
     common = F.col("n_sets") > RARE
@@ -244,15 +245,16 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> Dat
              .withColumn("rare", F.sum(rare).over(by_set))
              .withColumn("rare_before", F.sum(rare).over(by_set.orderBy("pos")))
              .select("token", "set_id", "n", F.when(common, F.col("own") + F.col("rare")).otherwise(F.col("own")).alias("own"),
-                     F.when(common, F.col("pos") - F.col("rare_before")).otherwise(F.col("pos")).alias("pos"))
+                     F.when(common, F.col("pos") - F.col("rare_before")).otherwise(F.col("pos")).alias("pos"),
+                     F.when(common, 0).otherwise(F.col("pos")).alias("before"))
              .join(known.toDF("set_id", "root"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
     mixed = (apart.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("token"))
     apart = apart.join(mixed, "token").checkpoint()
-    pairs = (apart.select("token", *_side("x"), F.col("root").alias("x_root"))
-             .join(apart.select("token", *_side("y"), F.col("root").alias("y_root")), "token")
-             .where("x < y and x_root <> y_root").where(_may_overlap(threshold)))
+    columns = ("set_id", "n", "own", "pos", "before", "root")
+    pairs = (apart.select("token", *_side("x", columns=columns)).join(apart.select("token", *_side("y", columns=columns)), "token")
+             .where("x < y and x_root <> y_root").where(_may_overlap(threshold, "before")))
     links = _verified(pairs, texts, sets, threshold)
     roots = components(links.union(known.select("node", "root")))
     return (signatures.select("doc_id", "row_key", "set_id", "n_shingles")

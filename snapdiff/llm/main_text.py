@@ -2,7 +2,7 @@
 
 A page is cut into blocks at block-level tags. The first pass decides a block by
 its place in the page, its link density, length and density of function words.
-Short blocks that this leaves open take the label of the nearest decided block
+Short blocks that this leaves open take the label of the nearest decided blocks
 of the same article in the second pass.
 """
 
@@ -145,8 +145,10 @@ def extract_text(page: str | None) -> str:
         keep = verdicts[i]
         if keep is None:
             near = [(abs(i - at), not verdict) for at, verdict in filter(None, (before[i], after[i]))]
-            # Nothing decided nearby: an article's own short blocks count, others don't.
-            keep = not min(near)[1] if near else block.article > 0
+            if block.article:  # one neighbour of main text is enough, and so is none that is decided
+                keep = not near or not all(other for _, other in near)
+            else:
+                keep = bool(near) and not min(near)[1]
         if keep:
             kept.append(block.text)
     return "\n\n".join(kept)

@@ -124,7 +124,9 @@ def url_verdicts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     threshold = -np.inf
     if rejected.sum() and accepted.sum():
         below = lambda n: np.concatenate([[0], np.cumsum(n)]) / n.sum()
-        threshold = (below(accepted) - below(rejected)).argmin() / _BINS * 2 * _RANGE - _RANGE
+        errors = below(accepted) - below(rejected)
+        # The middle of the thresholds that separate best.
+        threshold = np.median(np.flatnonzero(errors <= errors.min() + 1e-9)) / _BINS * 2 * _RANGE - _RANGE
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
