@@ -28,7 +28,7 @@ def test_main_text_keeps_the_article_only(spark):
     page = f"""<html><head><title>t</title><script>if (a < b) "<p>x</p>"</script></head><body><header><h1>Site</h1></header>
       <nav><a href=/>Home</a></nav><div class="cookie-notice"><p>{long}</p></div>
       <article class=post><header><h1>A title</h1></header><p>{long}<p>Yes &amp; no.<br>New<!-- <p>no</p> -->  line</p>
-      <p><a href="a>b">{long}</a></p><div class="ad">{long}</div><ul><li>One<li>Two</ul></article>
+      <div class="ad">{long}</div><ul><li>One<li>Two</ul><p><a href="a>b">{long}</a></p></article>
       <section id="comments"><article class="comment"><p>{long}</p></article></section>
       <aside>{long}</aside><form>{long}</form><footer>{long}</footer></body></html>"""
     assert extract_text(page) == "\n\n".join(["A title", long.strip(), "Yes & no. New line", "One", "Two"])
