@@ -22,8 +22,16 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def json_doc(text: ColumnOrName) -> Column:
-    """Parse JSON text into a VARIANT; NULL for NULL or invalid text."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; NULL for NULL or invalid text.
+
+    The parser stops after the first document, so text after it would pass
+    unseen. Wrapped as the only element of an array and as a field of an object,
+    only a single whole document parses both times.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")))
+    single = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _field(doc: Column, path: str) -> Column:

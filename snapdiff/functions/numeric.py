@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 def safe_int(value: Column) -> Column:
     """An integer from text or a number: 0 for NULL or text that is not an integer.
 
-    Surrounding spaces are allowed; ``3.7`` as text gives 0.
+    Surrounding spaces are allowed; ``3.7`` as text gives 0, as a number 3.
     """
-    return F.coalesce(F.trim(value.cast("string")).try_cast("bigint"), F.lit(0).cast("bigint"))
+    text = F.trim(value.cast("string"))
+    number = F.when(F.typeof(value) != "string", text.try_cast("double").try_cast("bigint"))
+    whole = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.coalesce(whole, number, F.lit(0).cast("bigint"))
 
 
 def strict_greatest(*cols: Column) -> Column:

@@ -14,6 +14,6 @@ def url_file_name(url: Column) -> Column:
 def endpoint_account_name(url: Column) -> Column:
     """Text between the first '//' and the next '.', e.g. the account of ``https://acct.blob.host/``.
 
-    NULL when the URL has no '//'; the rest of the URL when no '.' follows.
+    NULL when the URL has no '//' or no '.' follows it.
     """
-    return F.when(F.instr(url, "//") > 0, F.regexp_extract(url, r"//([^.]*)", 1))
+    return F.when(url.rlike(r"//[^.]*\."), F.regexp_extract(url, r"//([^.]*)\.", 1))

@@ -29,13 +29,13 @@ def _finish(df: DataFrame, message: Column) -> DataFrame:
     )
 
 
-def member_alerts(snap: DataFrame, sizes: DataFrame, max_names: int | None = None) -> DataFrame:
+def member_alerts(snap: DataFrame, sizes: DataFrame) -> DataFrame:
     """One alert per non-baseline poll with new members: count, names and new total.
 
     ``snap`` holds the snapshot records of one or more membership feeds and
     ``sizes`` their row counts per snapshot.
     """
-    rolled = name_rollup(new_label_counts(snap), KEY, max_names)
+    rolled = name_rollup(new_label_counts(snap), KEY)
     totals = sizes.select(*KEY, "total")
     joined = rolled.join(totals, KEY).withColumn("item", F.lit(""))
     message = None

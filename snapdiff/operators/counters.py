@@ -28,12 +28,13 @@ def explode_assets(releases: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``asset_name`` is the text after the last '/' of the element's string
     ``browser_download_url``; ``download_count`` is kept only if it is a JSON
-    integer. NULL, malformed or non-array ``assets`` give no rows, and so does
-    a release without assets.
+    integer. NULL, malformed or non-array ``assets`` give no rows, and so do
+    elements that are not objects and a release without assets.
     """
     rel = _committed(releases, runs, "releases", ["release_id", "assets"])
     elements = rel.select(
-        *RUN_KEYS, "release_id", F.explode(json_array(json_doc("assets"))).alias("e"))
+        *RUN_KEYS, "release_id", F.explode(json_array(json_doc("assets"))).alias("e")).where(
+        F.schema_of_variant("e").startswith("OBJECT"))
     return elements.select(
         *RUN_KEYS, "release_id",
         url_file_name(json_string(F.col("e"), "$.browser_download_url")).alias("asset_name"),

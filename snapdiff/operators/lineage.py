@@ -57,23 +57,6 @@ def lineage(poll_runs: DataFrame, same_session: bool = False) -> DataFrame:
     return with_neighbours(committed_runs(poll_runs), same_session)
 
 
-# Committed runs up to which the lineage is broadcast into the record joins:
-# about 60 bytes a row, so at most some 60 MB per executor.
-MAX_BROADCAST_RUNS = 1_000_000
-
-
-def for_record_joins(runs: DataFrame, max_rows: int = MAX_BROADCAST_RUNS) -> DataFrame:
-    """The lineage, marked for broadcast when its row count is checked to be small.
-
-    Every record of a huge target's snapshot shares one ``run_id``; a
-    broadcast lineage joins them where they are read, without shuffling the
-    records by run. Above ``max_rows`` the lineage is left to a shuffled join,
-    where adaptive execution splits the skewed runs.
-    """
-    n = runs.count()
-    return F.broadcast(runs) if n <= max_rows else runs
-
-
 def polls_log(poll_runs: DataFrame) -> DataFrame:
     """The polls log: feed, target, poll_id, prev_poll_id, session_id."""
     return lineage(poll_runs).select("feed", "target", "poll_id", "prev_poll_id", "session_id")

@@ -154,12 +154,11 @@ def snapshot_sizes(records_by_feed: dict[MemberFeed, DataFrame], runs: DataFrame
     )
 
 
-def name_rollup(counts: DataFrame, keys: list[str], max_names: int | None = None) -> DataFrame:
+def name_rollup(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Sum counted rows per key and list their non-NULL labels, repeats kept, in code-point order.
 
     ``counts`` has a label and its row count ``n``, so a label repeated many
-    times travels as one row. With ``max_names`` only the first names are
-    printed; the count always covers every row.
+    times travels as one row.
     """
     per_label = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n"))
     grouped = per_label.groupBy(*keys).agg(
@@ -169,8 +168,6 @@ def name_rollup(counts: DataFrame, keys: list[str], max_names: int | None = None
     )
     names = F.flatten(F.transform(
         "labels", lambda x: F.array_repeat(x["label"], x["n"].cast("int"))))
-    if max_names is not None:
-        names = F.slice(names, 1, max_names)
     return grouped.select(*keys, "n_new", F.array_join(names, ", ").alias("names"))
 
 

@@ -58,7 +58,7 @@ def test_odd_asset_documents(spark, tmp_path):
                              ' {"browser_download_url": 7, "download_count": 4}, 5]'])
     root = land.write(spark, tmp_path)
     exploded = rows(jobs.explode_assets(spark, root), "asset_name", "download_count")
-    assert exploded == sorted([("", 2), ("c", None), (None, 4), (None, None)], key=repr)
+    assert exploded == sorted([("", 2), ("c", None), (None, 4)], key=repr)
     assert rows(jobs.asset_download_totals(spark, root), "asset_name", "download_count") == sorted(
         [("", 2), ("c", None)], key=repr)
 

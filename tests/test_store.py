@@ -55,14 +55,31 @@ def test_startup_then_cycles_reach_the_replay(spark, tmp_path):
     assert sorted_rows(store.read_alerts()) == sorted_rows(jobs.replay_alerts(spark, root))
 
 
-def test_a_poll_older_than_the_last_commit_is_rejected(spark, tmp_path):
+def test_a_late_poll_is_left_out_and_others_go_on(spark, tmp_path):
     root = landing().write(spark, tmp_path)
     store = SnapshotStore(spark, str(tmp_path / "state"))
     tables = LandedTables(spark, root)
     runs = lineage.lineage(tables.poll_runs)
-    cycle.advance(store, tables, runs, F.col("poll_id") >= 3, alert=False)
-    with pytest.raises(ValueError):
-        cycle.advance(store, tables, runs, F.col("poll_id") == 2)
+    first = F.col("feed") == "stargazers"
+    cycle.advance(store, tables, runs, first & (F.col("poll_id") >= 3), alert=False)
+    cycle.advance(store, tables, runs, F.col("poll_id") == 2)
+    polls = {(r.feed, r.poll_id) for r in store.read_polls().collect()}
+    assert ("stargazers", 2) not in polls and ("watchers", 2) in polls
+
+
+def test_targets_that_join_a_poll_later_keep_earlier_snapshots(spark, tmp_path):
+    land = Landing()
+    for poll, names in ((1, ["ann"]), (2, ["ann", "bob"])):
+        land.members("stargazers", "o/a", poll, names)
+        land.members("stargazers", "o/b", poll, names)
+    root = land.write(spark, tmp_path)
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    tables = LandedTables(spark, root)
+    runs = lineage.lineage(tables.poll_runs)
+    for target in ("o/a", "o/b"):
+        cycle.advance(store, tables, runs, F.col("target") == target)
+    assert sorted_rows(store.read_alerts()) == sorted_rows(jobs.replay_alerts(spark, root))
+    assert store.read_members().count() == 6
 
 
 def test_polls_log_append_is_idempotent(spark, tmp_path):
