@@ -54,11 +54,10 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     """Hashes of all runs of Q code points, built from runs of 2, 4 and 8."""
     if len(codes) < Q:
         return np.empty(0, np.uint64)
-    run, length, runs = codes.astype(np.uint64) + np.uint64(1), 1, {}
-    while length <= 8:
-        runs[length] = run
-        power = np.uint64(pow(int(_BASE), length, 2**64))
-        run, length = run[:len(run) - length] * power + run[length:], length * 2
+    runs = {1: codes.astype(np.uint64) + np.uint64(1)}
+    for length in (1, 2, 4):
+        run = runs[length]
+        runs[2 * length] = run[:-length] * np.uint64(pow(int(_BASE), length, 2**64)) + run[length:]
     n = len(codes) - Q + 1
     out = runs[8][:n] * np.uint64(pow(int(_BASE), Q - 8, 2**64)) + runs[Q - 8][8:8 + n]
     return (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -47,6 +47,15 @@ def test_edited_passages_are_found_and_others_are_not():
                 assert " ".join(text[got[0][1]:got[0][2]].lower().split()) == item
 
 
+def test_items_and_texts_of_every_short_length():
+    letters = "the quick brown fox jumps over a lazy dog"
+    for size in range(len(letters) + 1):
+        item = letters[:size].rstrip()
+        found = find_passages(GramIndex.build([(1, item)]), item)
+        assert found == ([(1, 0, len(item), 0)] if len(item) >= 12 else [])
+        assert find_passages(GramIndex.build([(1, letters)]), letters[:size // 2]) == []
+
+
 def test_tables_with_odd_rows(spark):
     rng = random.Random(3)
     item = invented(rng, 20)
