@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from snapdiff import schemas
 from snapdiff.feeds import MEMBER_FEEDS
-from snapdiff.operators import counters, health, history, inventory, lineage, members, timing
+from snapdiff.operators import community, counters, health, history, inventory, issues, lineage, members, timing
 from snapdiff.plans import cycle, monitors
 from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
-from snapdiff.sinks import delivery, payloads
+from snapdiff.sinks import delivery, digest, payloads
 from snapdiff.sinks.snapshot_store import SnapshotStore
 from snapdiff.sources import landed
 from snapdiff.sources.landed import LandedTables
@@ -188,6 +188,37 @@ def member_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return history.member_register(monitors.member_snapshots(tables, runs))
 
 
+def membership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write all snapshots as one row per unbroken stay, and check that they give every snapshot back."""
+    tables, runs = _setup(spark, root)
+    runs = runs.where(F.col("feed").isin(*MEMBER_FEEDS))
+    snap = monitors.member_snapshots(tables, runs)
+    path = f"{new_state_dir(spark, 'membership-history')}/stays"
+    history.member_stays(snap).write.parquet(path)
+    stays = spark.read.parquet(path)
+    if not history.rebuild_faults(stays, snap, runs).isEmpty():
+        raise RuntimeError(f"the stays in {path} do not give back every snapshot")
+    return stays
+
+
+def issue_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Issues opened, reopened, closed, removed and open at every compared poll."""
+    tables, runs = _setup(spark, root)
+    return issues.issue_backlog(tables.repo_issues, runs)
+
+
+def account_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """What each account stars, watches, forks, reports and follows across all watched projects."""
+    tables, runs = _setup(spark, root)
+    return community.account_engagement(members.latest_rows(monitors.member_snapshots(tables, runs)))
+
+
+def related_repositories(spark: SparkSession, root: str) -> DataFrame:
+    """The ten repositories whose stargazers overlap most with each repository's own."""
+    tables, runs = _setup(spark, root)
+    return community.related_repositories(members.latest_rows(monitors.member_snapshots(tables, runs, ["stargazers"])))
+
+
 APPROX_FEEDS = ["stargazers", "watchers", "forks", "followers"]
 
 
@@ -206,7 +237,8 @@ def filter_targets(spark: SparkSession, root: str, watchlist: list[str] | None =
     targets = sorted(set(watchlist if watchlist is not None else WATCHLIST))
     tables = LandedTables(spark, root)
     runs = lineage.lineage(tables.poll_runs)
-    return members.for_targets(monitors.member_snapshots(tables, runs), targets).select(
+    inputs = {feed: members.listings_of(records, targets) for feed, records in monitors.member_inputs(tables).items()}
+    return members.for_targets(members.snapshots(inputs, runs), targets).select(
         "feed", "target", "poll_id", "member_key", "label")
 
 
@@ -270,6 +302,12 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
     return outbox.drop("alert_id")
 
 
+def channel_digest(spark: SparkSession, root: str) -> DataFrame:
+    """One digest per channel and poll with the feeds it subscribes to, cut into posts."""
+    tables, runs = _setup(spark, root)
+    return digest.digests(monitors.all_alerts(tables, runs), tables.alert_channels, tables.channel_feeds)
+
+
 def alert_log(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Write every replayed alert to the alert log as one line and read the log back."""
     tables, runs = _setup(spark, root)
@@ -411,8 +449,9 @@ def poll_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def star_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """How long after a star was given the monitor first listed it, per repository and login."""
-    tables, runs = _setup(spark, root)
-    return timing.star_arrival_lag(tables.repo_stargazers, runs, tables.poll_runs)
+    tables = LandedTables(spark, root)
+    runs = lineage.lineage(tables.poll_runs, extra=("started_at",))
+    return timing.star_arrival_lag(tables.repo_stargazers, runs)
 
 
 # ---- building blocks ------------------------------------------------------

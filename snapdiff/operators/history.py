@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.operators.members import (
     KEY,
-    departed_label_counts,
+    is_leaving,
     is_new,
     known,
-    new_label_counts,
     presence,
 )
 
 
 def member_churn(snap: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Arrivals, departures and total per non-baseline committed poll, zeros included."""
-    present = presence(snap)
-    arrivals = new_label_counts(snap, present).groupBy(*KEY).agg(F.sum("n").alias("n_new"))
-    departures = departed_label_counts(present).groupBy(*KEY).agg(F.sum("n").alias("n_departed"))
+    """Arrivals, departures and total per non-baseline committed poll, zeros included.
+
+    A presence row counts at its own poll if the member is new there, and at the
+    next one if the member is gone there, so the records are read and shuffled once.
+    """
+    none, n = F.lit(0).cast("bigint"), F.col("n")
+    leaves = is_leaving() & F.col("member_key").isNotNull()
+    changes = presence(snap).select("feed", "target", F.inline(F.array(
+        F.struct("poll_id", F.when(is_new(), n).otherwise(none).alias("n_new"), none.alias("n_departed")),
+        F.struct(F.when(leaves, F.col("next_poll_id")).alias("poll_id"), none.alias("n_new"), n.alias("n_departed")))))
+    counts = changes.where(F.col("poll_id").isNotNull()).groupBy(*KEY).agg(
+        F.sum("n_new").alias("n_new"), F.sum("n_departed").alias("n_departed"))
     polls = sizes.where(F.col("prev_poll_id").isNotNull()).select(*KEY, "total")
     return (
-        polls.join(arrivals, KEY, "left").join(departures, KEY, "left")
+        polls.join(counts, KEY, "left")
         .select(*KEY,
                 F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
                 F.coalesce("n_departed", F.lit(0)).cast("bigint").alias("n_departed"),
@@ -40,6 +47,46 @@ def member_register(snap: DataFrame) -> DataFrame:
     )
 
 
+def member_stays(snap: DataFrame) -> DataFrame:
+    """One row per unbroken stay of a member: the polls from the first to the last that list it.
+
+    ``to_poll_id`` is NULL while the member is in the latest snapshot. A stay goes
+    on as long as each listing's previous committed poll lists the key as well.
+    """
+    member = ["feed", "target", "member_key"]
+    by_member = Window.partitionBy(*member).orderBy("poll_id")
+    held = (known(snap).select(*member, "poll_id", "prev_poll_id", "next_poll_id").repartition(*member).distinct()
+            .withColumn("goes_on", F.coalesce(F.lag("poll_id").over(by_member) == F.col("prev_poll_id"), F.lit(False)))
+            .withColumn("stay", F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(by_member)))
+    stays = held.groupBy(*member, "stay").agg(
+        F.min("poll_id").alias("from_poll_id"), F.max(F.struct("poll_id", "next_poll_id")).alias("last"))
+    return stays.select(*member, "from_poll_id",
+                        F.when(F.col("last.next_poll_id").isNotNull(), F.col("last.poll_id")).alias("to_poll_id"))
+
+
+def rebuild_faults(stays: DataFrame, snap: DataFrame, runs: DataFrame) -> DataFrame:
+    """Polls whose members the stays don't give back; empty if the history is whole.
+
+    Each poll's members are compared by their number and the sum of their hashes.
+    On the side of the stays these are running sums over the members who came and
+    left, so no past snapshot is written out again.
+    """
+    value = F.xxhash64("member_key").cast("decimal(38,0)")
+    came = stays.select("feed", "target", F.col("from_poll_id").alias("poll_id"), F.lit(1).alias("n"), value.alias("sum"))
+    left = (stays.select("feed", "target", F.col("to_poll_id").alias("poll_id"), F.lit(-1).alias("n"), (-value).alias("sum"))
+            .join(runs.select(*KEY, "next_poll_id"), KEY)
+            .select("feed", "target", F.col("next_poll_id").alias("poll_id"), "n", "sum"))
+    changes = came.unionByName(left).groupBy(*KEY).agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    so_far = Window.partitionBy("feed", "target").orderBy("poll_id").rowsBetween(Window.unboundedPreceding, 0)
+    rebuilt = runs.select(*KEY).join(changes, KEY, "left").select(
+        *KEY, *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(f"rebuilt_{c}") for c in ("n", "sum")])
+    stored = known(snap).select(*KEY, "member_key").distinct().groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(value).alias("sum"))
+    return rebuilt.join(stored, KEY, "full").where(
+        ~(F.col("rebuilt_n").eqNullSafe(F.coalesce("n", F.lit(0)))
+          & F.col("rebuilt_sum").eqNullSafe(F.coalesce("sum", F.lit(0))))).select(*KEY)
+
+
 def returning_members(snap: DataFrame) -> DataFrame:
     """Members counted as new at a poll who were members at some earlier poll.
 

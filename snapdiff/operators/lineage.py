@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 RUN_COLUMNS = ("run_id", "session_id", "poll_id", "feed", "target")
 
 
-def committed_runs(poll_runs: DataFrame) -> DataFrame:
-    """One row per succeeded run; log lines repeated verbatim count once.
+def committed_runs(poll_runs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per succeeded run, with any ``extra`` columns; log lines repeated verbatim count once.
 
     Repeated lines are whole copies, so a plain ``distinct`` removes them.
     Grouping on every column keeps the aggregation hash-based and lets
     filters on feed or target pass through it to the scan.
     """
-    return poll_runs.where(F.col("status") == "succeeded").select(*RUN_COLUMNS).distinct()
+    return poll_runs.where(F.col("status") == "succeeded").select(*RUN_COLUMNS, *extra).distinct()
 
 
-def with_neighbours(committed: DataFrame, same_session: bool = False) -> DataFrame:
+def with_neighbours(committed: DataFrame, same_session: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev_poll_id`` and ``next_poll_id`` to committed runs.
 
     ``prev_poll_id`` is the poll this one is compared with (NULL for a
@@ -46,15 +46,15 @@ def with_neighbours(committed: DataFrame, same_session: bool = False) -> DataFra
         prev_poll = F.when(F.lag("session_id").over(w) == F.col("session_id"), prev_poll)
         next_poll = F.when(F.lead("session_id").over(w) == F.col("session_id"), next_poll)
     return committed.select(
-        *RUN_COLUMNS,
+        *RUN_COLUMNS, *extra,
         prev_poll.alias("prev_poll_id"),
         next_poll.alias("next_poll_id"),
     )
 
 
-def lineage(poll_runs: DataFrame, same_session: bool = False) -> DataFrame:
+def lineage(poll_runs: DataFrame, same_session: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Committed runs with their neighbours, straight from the poll log."""
-    return with_neighbours(committed_runs(poll_runs), same_session)
+    return with_neighbours(committed_runs(poll_runs, extra), same_session, extra)
 
 
 def polls_log(poll_runs: DataFrame) -> DataFrame:

@@ -176,6 +176,18 @@ def latest_rows(snap: DataFrame) -> DataFrame:
     return snap.where(F.col("next_poll_id").isNull()).select(*KEY, "member_key", "label")
 
 
+def listings_of(records: DataFrame, watchlist: list[str]) -> DataFrame:
+    """Feed records that may belong to a watched target, by filters that reach the scan.
+
+    Owner and repository are filtered each on its own, which also lets one
+    target's owner with another's repository through.
+    """
+    if "username" in records.columns:
+        return records.where(F.col("username").isin(*watchlist))
+    owners, _, repos = zip(*[target.partition("/") for target in watchlist]) if watchlist else ((), (), ())
+    return records.where(F.col("owner").isin(*set(owners)) & F.col("repo").isin(*set(repos)))
+
+
 def for_targets(df: DataFrame, watchlist: list[str] | DataFrame, on: str = "target") -> DataFrame:
     """Rows whose ``on`` column equals a watchlist entry exactly.
 

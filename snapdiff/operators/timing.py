@@ -31,21 +31,19 @@ def poll_durations(poll_runs: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def star_arrival_lag(stargazers: DataFrame, runs: DataFrame, poll_runs: DataFrame) -> DataFrame:
+def star_arrival_lag(stargazers: DataFrame, runs: DataFrame) -> DataFrame:
     """How long after ``starred_at`` each star was first listed by a compared poll.
 
     For every repository and login, the first committed poll that lists it
     is found (the smallest poll, summed map-side as a minimum); stars first
     seen at the repository's baseline poll predate the monitor and are left
     out, as are records without ``starred_at``. ``listed_at`` is when that
-    poll's run started.
+    poll's run started; ``runs`` is a lineage that carries ``started_at``.
     """
-    started = poll_runs.select("run_id", "started_at").distinct()
     rows = (
         stargazers.where(F.col("login").isNotNull()).select("run_id", "login", "starred_at")
         .join(runs.where(F.col("feed") == "stargazers").select(
-            "run_id", "target", "poll_id", "prev_poll_id"), "run_id")
-        .join(started, "run_id")
+            "run_id", "target", "poll_id", "prev_poll_id", "started_at"), "run_id")
     )
     first = rows.groupBy("target", "login").agg(
         F.min(F.struct("poll_id", "prev_poll_id", "started_at", "starred_at")).alias("f"))

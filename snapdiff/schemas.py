@@ -59,6 +59,7 @@ EXPECTED_RESOURCES = _schema(
     ("name", S), ("account_name", S), ("location", S), ("storage_kind", S),
 )
 ALERT_CHANNELS = _schema(("channel", S), ("kind", S), ("url", S))
+CHANNEL_FEEDS = _schema(("rule_id", L), ("channel", S), ("feed", S))
 
 # Landed tables by name.
 LANDED = {
@@ -74,6 +75,7 @@ LANDED = {
     "cloud_keys": CLOUD_KEYS,
     "expected_resources": EXPECTED_RESOURCES,
     "alert_channels": ALERT_CHANNELS,
+    "channel_feeds": CHANNEL_FEEDS,
 }
 
 # Tables snapdiff writes.
