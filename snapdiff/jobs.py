@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from snapdiff import schemas
 from snapdiff.feeds import MEMBER_FEEDS
-from snapdiff.operators import community, counters, health, history, inventory, issues, lineage, members, timing
+from snapdiff.operators import community, counters, health, history, inventory, issues, lineage, members, scorecard, timing
 from snapdiff.plans import cycle, monitors
 from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
 from snapdiff.sinks import delivery, digest, payloads
-from snapdiff.sinks.snapshot_store import SnapshotStore
+from snapdiff.sinks.snapshot_store import SnapshotStore, new_batch
 from snapdiff.sources import landed
 from snapdiff.sources.landed import LandedTables
 from snapdiff.streaming import alerts as alert_stream
@@ -302,6 +302,12 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
     return outbox.drop("alert_id")
 
 
+def repo_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Each watched repository's latest counts on one row, with the growth since its first poll."""
+    tables, runs = _setup(spark, root)
+    return scorecard.repo_scorecard(tables, runs)
+
+
 def channel_digest(spark: SparkSession, root: str) -> DataFrame:
     """One digest per channel and poll with the feeds it subscribes to, cut into posts."""
     tables, runs = _setup(spark, root)
@@ -311,7 +317,7 @@ def channel_digest(spark: SparkSession, root: str) -> DataFrame:
 def alert_log(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Write every replayed alert to the alert log as one line and read the log back."""
     tables, runs = _setup(spark, root)
-    path = f"{state_dir or new_state_dir(spark, 'alert-log')}/alert_log"
+    path = f"{state_dir or new_state_dir(spark, 'alert-log')}/alert_log/batch={new_batch()}"
     alert_log_sink.write_alert_log(monitors.all_alerts(tables, runs), path)
     return alert_log_sink.read_alert_log(spark, path)
 
@@ -341,9 +347,10 @@ def ingest_snapshots(spark: SparkSession, root: str, state_dir: str | None = Non
     store = _store(spark, state_dir, "snapshots")
     tables, runs = _setup(spark, root)
     member_runs = runs.where(F.col("feed").isin(*MEMBER_FEEDS))
-    store.write_members(monitors.member_snapshots(tables, member_runs))
-    quarantine_records(spark, root).write.mode("overwrite").parquet(store.path("quarantine"))
-    store.commit(member_runs.select(*schemas.POLLS.fieldNames()), "ingest")
+    batch = new_batch()
+    store.write_members(monitors.member_snapshots(tables, member_runs), batch)
+    quarantine_records(spark, root).write.parquet(f"{store.path('quarantine')}/batch={batch}")
+    store.commit(member_runs, batch)
     return store.read_members()
 
 
@@ -358,9 +365,9 @@ def monitor_startup(spark: SparkSession, root: str, state_dir: str | None = None
     baselines = runs.where(F.col("prev_poll_id").isNull())
     cycle.advance(store, tables, baselines, alert=False)
     report = cycle.startup_report(store, store.read_polls().where(F.col("prev_poll_id").isNull()))
-    report.write.mode("overwrite").parquet(store.path("startup_report"))
-    return spark.read.parquet(store.path("startup_report")).select(
-        "feed", "target", "poll_id", "metric", "value")
+    path = f"{store.path('startup_report')}/batch={new_batch()}"
+    report.write.parquet(path)
+    return spark.read.parquet(path).select("feed", "target", "poll_id", "metric", "value")
 
 
 def latest_committed_poll(poll_runs: DataFrame) -> int | None:
@@ -414,6 +421,34 @@ def monitor_resume(spark: SparkSession, root: str, state_dir: str | None = None,
     return store.read_alerts().where(F.col("poll_id") > k)
 
 
+def monitor_schedule(spark: SparkSession, root: str, state_dir: str | None = None,
+                     polls_per_cycle: int = 12, outage: int = 2) -> DataFrame:
+    """A drill of the monitor in service: cycle after cycle on one store, with an outage of Slack.
+
+    Each cycle handles the next ``polls_per_cycle`` poll numbers and then posts
+    every alert still owed. Nothing is really sent; posts to Slack fail in cycle
+    ``outage``. Returns every alert with the cycle that found it and the one in
+    which the last enabled channel received it (NULL if none did).
+    """
+    store = _store(spark, state_dir, "monitor")
+    tables, runs = _setup(spark, root)
+    cycle_of = F.ceil(F.col("poll_id") / polls_per_cycle)
+    drill = new_batch()
+    for (number,) in runs.select(cycle_of.alias("cycle")).distinct().orderBy("cycle").collect():
+        cycle.advance(store, tables, runs, cycle_of == number, channels=tables.alert_channels,
+                      transport=delivery.SlackOutage() if number == outage else delivery.AcceptAll(),
+                      attempt=f"{number}-{drill}")
+    alerts = store.read_alerts().withColumn("cycle", cycle_of)
+    n_channels = payloads.enabled_channels(tables.alert_channels).select("channel").distinct().count()
+    if not n_channels or store.committed().isEmpty():
+        return alerts.withColumn("delivered_cycle", F.lit(None).cast("bigint"))
+    received = (delivery.delivered_by(spark, store.path("receipts"))
+                .groupBy("alert_id", "channel").agg(F.min(F.split_part("attempt", F.lit("-"), F.lit(1)).cast("bigint")).alias("cycle"))
+                .groupBy("alert_id").agg(F.count("*").alias("n"), F.max("cycle").alias("delivered_cycle"))
+                .where(F.col("n") == n_channels).drop("n"))
+    return alerts.join(received, "alert_id", "left")
+
+
 # ---- streaming ------------------------------------------------------------
 
 def _stream_path(root: str, table: str) -> str:

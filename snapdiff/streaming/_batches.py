@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType,

@@ -4,14 +4,15 @@ The five membership feed tables and the poll log are read as streams and
 unioned into one stream, so a single micro-batch sees both kinds of rows in
 order and no two batches race on the same snapshot folder. Each batch:
 
-1. appends its records, projected to member key and label, to a buffer;
+1. appends its records, projected to member key and label, to a buffer
+   partitioned by poll;
 2. appends its newly committed runs (repeated log rows add nothing);
-3. rewrites every feed-and-poll folder of the snapshot table that gained
-   rows: folders of newly committed runs, and folders of already committed
-   runs whose records arrived late.
+3. writes the snapshots of the runs that gained rows: newly committed ones,
+   and already committed ones whose records arrived late. Only their polls
+   are read from the buffer.
 
-Buffer and runs are written one folder per batch id and the snapshot folders
-are rewritten whole, so a replayed batch changes nothing.
+Buffer and runs are written one folder per batch id, and a snapshot written
+again replaces the earlier one, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from snapdiff import schemas
 from snapdiff.feeds import MEMBER_FEEDS
 from snapdiff.operators import lineage
-from snapdiff.sinks.snapshot_store import SnapshotStore
+from snapdiff.sinks.snapshot_store import SnapshotStore, new_batch
 from snapdiff.streaming._batches import read_batches, write_batch
 from snapdiff.streaming.alerts import RUNS_SCHEMA
 
@@ -40,6 +41,7 @@ EVENT_SCHEMA = StructType([
 BUFFER_SCHEMA = StructType([
     StructField("feed", StringType()), StructField("run_id", LongType()),
     StructField("member_key", StringType()), StructField("label", StringType()),
+    StructField("poll_id", LongType()),
 ])
 
 
@@ -66,7 +68,7 @@ class IngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.where(F.col("source") == "record").select(*BUFFER_SCHEMA.fieldNames())
-        write_batch(records, self.path("buffer"), batch_id)
+        write_batch(records, self.path("buffer"), batch_id, by=("poll_id",))
         prior = read_batches(self.spark, self.path("runs"), RUNS_SCHEMA, before=batch_id)
         polls = batch.where(F.col("source") == "run")
         new = lineage.committed_runs(polls).join(prior.select("run_id"), "run_id", "left_anti")
@@ -78,14 +80,16 @@ class IngestStream:
         arrived = buffer.where(F.col("batch") == batch_id).select("feed", "run_id")
         newly = read_batches(self.spark, self.path("runs"), RUNS_SCHEMA).where(
             F.col("batch") == batch_id).select("feed", "run_id")
-        touched = runs.join(arrived.unionByName(newly).distinct(), ["feed", "run_id"], "left_semi")
-        folders = touched.select("feed", "poll_id").distinct()
-        if folders.isEmpty():
+        touched = (lineage.with_neighbours(runs).join(arrived.unionByName(newly).distinct(), ["feed", "run_id"], "left_semi")
+                   .where(F.col("feed").isin(*MEMBER_FEEDS)))
+        polls = [row.poll_id for row in touched.select("poll_id").distinct().collect()]
+        if not polls:
             return
-        rows = (buffer.select(*BUFFER_SCHEMA.fieldNames())
-                .join(runs, ["feed", "run_id"])
-                .join(folders, ["feed", "poll_id"], "left_semi"))
-        self.store.write_members(rows.select(*schemas.MEMBERS.fieldNames()))
+        rows = (buffer.where(F.col("poll_id").isin(polls)).drop("poll_id", "batch")
+                .join(touched, ["feed", "run_id"]))
+        name = new_batch()
+        self.store.write_members(rows, name)
+        self.store.commit(touched, name)
 
     def snapshots(self) -> DataFrame:
         return self.store.read_members()

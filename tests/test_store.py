@@ -88,3 +88,13 @@ def test_polls_log_append_is_idempotent(spark, tmp_path):
     first = sorted_rows(jobs.poll_lineage(spark, root, state))
     assert sorted_rows(jobs.poll_lineage(spark, root, state)) == first
     assert [r[2:4] for r in first if r[0] == "watchers"] == [(2, None), (4, 2)]
+
+
+def test_a_poll_written_again_as_empty_has_no_members(spark, tmp_path):
+    state = str(tmp_path / "state")
+    for names in (["ann", "bob"], []):
+        land = Landing()
+        land.members("stargazers", "o/a", 1, names)
+        land.members("stargazers", "o/b", 1, ["cy"])
+        stored = sorted_rows(jobs.ingest_snapshots(spark, land.write(spark, tmp_path), state))
+        assert [row[3] for row in stored] == [*names, "cy"]
