@@ -6,8 +6,9 @@ their union. The join finds every such link without comparing all texts:
 1. Shingles get one global order, rare ones first. Two similar sets must then
    share a shingle in a short prefix of each, so only prefixes are joined.
 2. A pair's sizes and the places of a shared shingle bound the overlap from
-   above (length and positional filter); shingles that no other text has in its
-   prefix never count as shared. Counts of shingles per hash range bound the
+   above (length and positional filter). Shingles that no other text has in its
+   prefix don't count as shared in the text whose prefix ends first; the other's
+   may come after that end. Counts of shingles per hash range bound the
    difference from below (suffix filter).
 3. Pairs that pass are verified once, exactly, on their whole sets.
 
@@ -115,7 +116,9 @@ def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
     """The prefix shingles that two or more sets share, with the sets that have them.
 
     Returns token, set_id, n (the set's size), own (how many of its prefix
-    shingles no other set has) and pos (the token's place among the others).
+    shingles no other set has in its prefix), pos (the token's place among the
+    others), place (its place among all) and last (where the prefix ends in the
+    global order).
     Of equal sets one row takes part. The maps let a few more rows and shingles
     through, which link with nothing new.
     """
@@ -140,26 +143,32 @@ def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
             at = np.flatnonzero(_marked(shared.value, tokens))
             owner = np.repeat(np.arange(len(counts)), counts)[at]
             common = np.bincount(owner, minlength=len(counts))
+            ends = np.cumsum(counts)
+            # Names are unsigned; with the first bit turned over, they have the same order as signed numbers.
+            last = tokens[ends - 1] ^ np.int64(-2**63)
             yield pa.RecordBatch.from_pydict({
                 "token": pa.array(tokens[at]), "set_id": batch.column(1).take(pa.array(owner)),
                 "n": batch.column(2).take(pa.array(owner)), "own": pa.array((counts - common)[owner]),
-                "pos": pa.array(np.arange(len(at)) - (np.cumsum(common) - common)[owner])})
+                "pos": pa.array(np.arange(len(at)) - (np.cumsum(common) - common)[owner]),
+                "place": pa.array(at - (ends - counts)[owner]), "last": pa.array(last[owner])})
 
-    return prefixes.mapInArrow(pick, "token long, set_id long, n long, own long, pos long")
+    return prefixes.mapInArrow(pick, "token long, set_id long, n long, own long, pos long, place long, last long")
 
 
 def _may_overlap(threshold: int, before: str = "pos") -> str:
     """Length and positional filter of two postings x and y of one shingle.
 
     The smaller of the ``before`` columns bounds the shared shingles that come
-    before it, and the shorter remainder those from it on.
+    before it, and the shorter remainder those from it on. Only the set whose prefix
+    ends first leaves out its own shingles: the other would have them in its prefix.
     """
-    most = f"(least(x_{before}, y_{before}) + least(x_n - x_own - x_pos, y_n - y_own - y_pos))"
+    rest = [f"{a}_n - if({a}_last <= {b}_last, {a}_own + {a}_pos, {a}_place)" for a, b in ("xy", "yx")]
+    most = f"(least(x_{before}, y_{before}) + least({', '.join(rest)}))"
     return (f"100 * least(x_n, y_n) >= {threshold} * greatest(x_n, y_n) "
             f"and {100 + threshold} * {most} >= {threshold} * (x_n + y_n)")
 
 
-def _side(name: str, source: str = "", columns: tuple[str, ...] = ("set_id", "n", "own", "pos")) -> list[Column]:
+def _side(name: str, source: str = "", columns: tuple[str, ...] = ("set_id", "n", "own", "pos", "place", "last")) -> list[Column]:
     return [F.col(source + column).alias(name if column == "set_id" else f"{name}_{column}")
             for column in columns]
 
@@ -228,7 +237,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> Dat
 
     # Each shared shingle links its texts with one of them.
     first = (postings.groupBy("token")
-             .agg(F.min(F.struct("own", "set_id", "n", "pos")).alias("first"),
+             .agg(F.min(F.struct("own", "set_id", "n", "pos", "place", "last")).alias("first"),
                   F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n_sets"))
              .where("low < high").select("token", "first", "n_sets"))
     with_first = postings.join(first, "token").where("set_id <> first.set_id").checkpoint()
@@ -241,10 +250,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> Dat
     by_set = Window.partitionBy("set_id")
     rare = F.when(F.col("n_sets") <= RARE, 1).otherwise(0)
     common = F.col("n_sets") > RARE
-    apart = (with_first.select("token", "set_id", "n", "own", "pos", "n_sets")
+    apart = (with_first.select("token", "set_id", "n", "own", "pos", "place", "last", "n_sets")
              .withColumn("rare", F.sum(rare).over(by_set))
              .withColumn("rare_before", F.sum(rare).over(by_set.orderBy("pos")))
-             .select("token", "set_id", "n", F.when(common, F.col("own") + F.col("rare")).otherwise(F.col("own")).alias("own"),
+             .select("token", "set_id", "n", "place", "last", F.when(common, F.col("own") + F.col("rare")).otherwise(F.col("own")).alias("own"),
                      F.when(common, F.col("pos") - F.col("rare_before")).otherwise(F.col("pos")).alias("pos"),
                      F.when(common, 0).otherwise(F.col("pos")).alias("before"))
              .join(known.toDF("set_id", "root"), "set_id", "left")
@@ -252,7 +261,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> Dat
     mixed = (apart.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("token"))
     apart = apart.join(mixed, "token").checkpoint()
-    columns = ("set_id", "n", "own", "pos", "before", "root")
+    columns = ("set_id", "n", "own", "pos", "place", "last", "before", "root")
     pairs = (apart.select("token", *_side("x", columns=columns)).join(apart.select("token", *_side("y", columns=columns)), "token")
              .where("x < y and x_root <> y_root").where(_may_overlap(threshold, "before")))
     links = _verified(pairs, texts, sets, threshold)

@@ -55,6 +55,17 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert sorted(map(tuple, similar_text_groups(docs.repartition(5)).collect())) == plain_groups(rows)
 
 
+def test_texts_link_with_themselves_plus_added_text(spark):
+    rows = []
+    for n, added in enumerate((15, 20, 25, 30, 33, 34)):
+        words = [f"w{n}x{i}" for i in range(104 + added)]
+        rows += [(2 * n, " ".join(words[:104])), (2 * n + 1, " ".join(words if n % 2 else words[104:] + words[:104]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_text_groups(docs).collect())) == plain_groups(rows)
+    for pair in (rows[:2], rows[6:8]):
+        assert {r.component_id for r in similar_text_groups(docs.where(docs.doc_id.isin([i for i, _ in pair]))).collect()} == {pair[0][0]}
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(7, "a b c d e f"), (7, "a b c d e f"), (7, "other"), (None, "A b c d e f"),
