@@ -17,7 +17,7 @@ UPDATED = ("cache-control", "content-location", "date", "etag", "expires", "last
 def canonical_url(url: str | Column) -> Column:
     """Host in lower case without ``www.``, path and query without tracking parameters; no scheme or fragment."""
     rest = F.regexp_replace(F.regexp_replace(url, r"#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    rest = F.regexp_replace(F.regexp_replace(rest, r"([?&])utm_[^&]*&?", "$1"), r"[?&]+$", "")
+    rest = F.regexp_replace(F.regexp_replace(rest, r"([?&])(?:utm_[^&]*(?:&|$))+", "$1"), r"[?&]+$", "")
     host = F.regexp_extract(rest, r"^[^/?]*", 0)
     return F.concat(F.regexp_replace(F.lower(host), r"^www\.|:(80|443)$", ""), F.substr(rest, F.length(host) + 1))
 

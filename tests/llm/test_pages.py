@@ -56,6 +56,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert urls.select(canonical_url("url")).first()[0] == "a.org/P"
 
 
+def test_all_tracking_parameters_are_removed(spark):
+    tracked = "utm_source=x&utm_medium=y&utm_campaign=z"
+    urls = [f"http://a.org/p?{tracked}", f"http://a.org/p?b=1&{tracked}&c=2&utm_term=t", f"http://a.org/p?{tracked}&b=1"]
+    rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, url string")
+    assert [r[0] for r in rows.orderBy("i").select(canonical_url("url")).collect()] == ["a.org/p", "a.org/p?b=1&c=2", "a.org/p?b=1"]
+
+
 def test_every_participant_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi"), (1, 2, "Bob", None), (1, 3, None, "?"), (2, 0, "system", "x"), (None, 0, "Ann", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
