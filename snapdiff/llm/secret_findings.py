@@ -1,7 +1,7 @@
 """Find credentials in texts and remove false positives with a random forest.
 
-Long tokens with a digit, and values assigned to names like ``password``, are
-candidates. A forest trained on labelled findings judges each one by its length,
+Long tokens with a digit, web tokens, and values assigned to names like
+``password``, are candidates. A forest trained on labelled findings judges each one by its length,
 character transitions, dictionary coverage, path and neighbouring words. The
 trained trees become arrays that a Column expression walks, so candidates are
 found, judged and redacted within their own row.
@@ -20,14 +20,22 @@ from pyspark.sql import functions as F
 from snapdiff.llm.words import words
 from snapdiff.session import checkpoint_root
 
-#: A long token with a digit, or a value assigned to a credential's name.
-LONG_TOKEN = r"(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}={0,2}"
-ASSIGNED = r"(?i)(?:pass(?:word|wd)?|secret|token|api_?key|access_?key|credentials?)[\"']?[=:][\"']?([^\s\"',;]{8,})"
+_NAME = r"(?i:pass(?:word|wd)?|secret|token|api_?key|access_?key|credentials?)"
+#: A long token with a digit, unless it is itself the name of a value.
+LONG_TOKEN = (r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}+"
+              rf"(?!(?<={_NAME})[\"']?[=:])={{0,2}}")
+#: A signed or encrypted web token, with all its parts.
+WEB_TOKEN = r"(?<![A-Za-z0-9_\-])eyJ[A-Za-z0-9_\-]{5,}+(?:\.{1,2}[A-Za-z0-9_\-]++){1,4}"
+#: A value assigned to a credential's name. It ends before the next parameter of a query string.
+ASSIGNED = (rf"(?<={_NAME}[\"']?[=:]{{1,2}}>?[\"']?)(?![=:>]|[^\s\"',;]{{0,7}}&[\w.\-]+=)"
+            r"[^\s\"',;]{8,}?(?=&[\w.\-]+=|[\s\"',;]|\z)")
+#: What comes before a candidate, and the candidate.
+CANDIDATE = rf"(?s)\G(.*?)({ASSIGNED}|{WEB_TOKEN}|{LONG_TOKEN})"
 #: Words that name a credential, and words that name other long values.
 CREDENTIAL_NAMES = r"(?i)pass(word|wd|phrase)?|secret|token|api_?key|access_?key|credential|auth|bearer|private"
 OTHER_NAMES = r"(?i)commit|revision|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|order|invoice|isbn|example|sample|placeholder"
 #: Prefixes that issuers give to their keys.
-ISSUED = r"^(AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abp]-|sk_live_|sk-|npm_)"
+ISSUED = r"^(eyJ|AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abp]-|sk_live_|sk-|npm_)"
 #: Frequent syllables and words of names and prose.
 DICTIONARY = (r"(?i)(tion|ment|able|port|time|name|user|file|data|test|page|list|code|view|form|item|type|main|path|"
               r"home|index|image|build|event|model|config|change|example|number|server|value|table|over|with|from|"
@@ -38,23 +46,30 @@ MAX_FINDINGS = 20_000
 STARTER_FINDINGS = 6_000
 
 
-def _candidate(word: Column) -> Column:
-    """The part of a word that may be a credential, or an empty string."""
-    assigned = F.regexp_extract(word, ASSIGNED, 1)
-    return F.when(assigned != "", assigned).otherwise(F.regexp_extract(word, LONG_TOKEN, 0))
+def _candidates(word: Column, before: Column) -> Column:
+    """All parts of a word that may be credentials: value, lead (what names it in the word) and before.
+
+    ``before`` is the two words ahead.
+    """
+    leads, values = (F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(group)) for group in (1, 2))
+    found = F.zip_with(leads, values, lambda lead, value: F.struct(lead.alias("lead"), value.alias("value")))
+    return F.transform(found, lambda item, i: F.struct(
+        item["value"].alias("value"), F.regexp_extract(item["lead"], r"[^,;&?{}]*$", 0).alias("lead"),
+        F.when(i == 0, before).otherwise("").alias("before")))
 
 
-def _features(value: Column, word: Column, before: Column) -> dict[str, Column]:
-    """Numbers that tell credentials from other long tokens. ``before`` is the two words ahead."""
+def _features(item: Column) -> dict[str, Column]:
+    """Numbers that tell credentials from other values, for one of the candidates."""
+    value, lead = item["value"], item["lead"]
     length = F.length(value)
     changes = F.regexp_count(value, F.lit(r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"))
-    context = F.concat_ws(" ", before, F.regexp_replace(word, r"[=:].*", " "))
+    context = F.concat_ws(" ", item["before"], F.regexp_replace(lead, "://.*", " "))
     features = {
         "length": length,
         "transitions": changes / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "dictionary": 1 - F.length(F.regexp_replace(value, DICTIONARY, "")) / length,
-        "path": F.regexp_count(word, F.lit(r"/|\\|\.")),
+        "path": F.regexp_count(F.concat(lead, value), F.lit(r"/|\\|\.")),
         "dashes": F.regexp_count(value, F.lit("[-_]")),
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(20)),
         "issued": value.rlike(ISSUED),
@@ -85,7 +100,17 @@ def starter_findings(spark: SparkSession, n: int = STARTER_FINDINGS) -> DataFram
 
     prose = pick("the", "und", "que", "thereon", "mention", "see", "")
     name = pick("password", "token", "secret", "api_key", "passwd", "access_key")
+    password = F.concat(pick("hunter", "dragon", "Summer", "blue", "Tr0ub4", "xK"), F.pmod("id", F.lit(97)), pick("!", "#", "&", "$", "?"),
+                        part(letters, 1, size % 7 + 2))
     ways = [
+        (F.concat_ws(" ", prose, F.concat(name, F.lit(":"))), password, True),
+        (F.concat_ws(" ", name, F.lit("=")), F.concat(F.lit('"'), password, F.lit('"')), True),
+        (prose, F.concat(name, F.lit("="), password), True),
+        (prose, F.concat(F.lit("eyJ"), part(letters, 1, size + 12), F.lit("."), part(letters, 20, size + 20), F.lit("."), part(letters, 40, 43)), True),
+        (F.concat_ws(" ", prose, F.concat(name, F.lit(":"))), pick(
+            "required", "authentication", "something", "mandatory.", "configuration", "described", "administrator", "information", "generated"), False),
+        (F.concat_ws(" ", name, F.lit("=")), pick(
+            "os.environ[DB_PASSWORD]", "getpass.getpass()", "config.get(token)", "settings.API_KEY", "request.headers", "${DB_PASSWORD}", "********"), False),
         (prose, F.concat(F.lit("AKIA"), F.upper(part(letters, 1, 16))), True),
         (prose, F.concat(name, F.lit("="), part(hexes, 1, size + 12)), True),
         (F.concat_ws(" ", name, F.lit("=")), F.concat(F.lit('"'), part(hexes, 1, size + 16), F.lit('"')), True),
@@ -142,8 +167,8 @@ def train_forest(findings: DataFrame, trees: int = 15, depth: int = 6, limit: in
     """
     checkpoint_root(findings.sparkSession)
     rows = (findings.where("word is not null and is_secret is not null").orderBy(F.xxhash64("before", "word")).limit(limit)
-            .withColumn("value", _candidate(F.col("word"))).where("value <> ''"))
-    features = _features(F.col("value"), F.col("word"), F.coalesce("before", F.lit("")))
+            .withColumn("item", F.get(_candidates(F.col("word"), F.coalesce("before", F.lit(""))), F.lit(0))).where("item is not null"))
+    features = _features(F.col("item"))
     names = list(features)
     table = VectorAssembler(inputCols=names, outputCol="features").transform(
         rows.select(F.col("is_secret").cast("double").alias("label"), *[c.alias(name) for name, c in features.items()]))
@@ -171,21 +196,20 @@ def train_forest(findings: DataFrame, trees: int = 15, depth: int = 6, limit: in
 def _findings(text: Column, forest: Forest) -> Column:
     """The candidates of a text that the forest takes for secrets: value, word_index and score."""
     nodes = forest.column()
-    tokens = F.when(text.rlike(f"{LONG_TOKEN}|{ASSIGNED}"), words(text)).otherwise(F.array().cast("array<string>"))
+    tokens = F.when(text.rlike(rf"{_NAME}[\"']?\s*[=:]|{WEB_TOKEN}|{LONG_TOKEN}"), words(text)).otherwise(F.array().cast("array<string>"))
 
     def judge(item: Column) -> Column:
-        features = F.array(*_features(item["value"], item["word"], item["before"]).values())
+        features = F.array(*_features(item).values())
         score = F.get(F.transform(F.array(features), lambda f: forest.score(nodes, f)), 0)
         return F.struct(item["value"].alias("value"), item["word_index"].alias("word_index"), score.alias("score"))
 
     def found(tokens: Column) -> Column:
         long = F.filter(F.transform(tokens, lambda word, i: F.struct(word.alias("word"), i.alias("word_index"))),
                         lambda item: F.length(item["word"]) >= 8)
-        candidates = F.transform(long, lambda item: F.struct(
-            _candidate(item["word"]).alias("value"), item["word"].alias("word"), item["word_index"].alias("word_index"),
-            F.concat_ws(" ", F.get(tokens, item["word_index"] - 2), F.get(tokens, item["word_index"] - 1)).alias("before")))
-        return F.filter(F.transform(F.filter(candidates, lambda item: item["value"] != ""), judge),
-                        lambda item: item["score"] >= THRESHOLD)
+        candidates = F.flatten(F.transform(long, lambda item: F.transform(
+            _candidates(item["word"], F.concat_ws(" ", F.get(tokens, item["word_index"] - 2), F.get(tokens, item["word_index"] - 1))),
+            lambda found: found.withField("word_index", item["word_index"]))))
+        return F.filter(F.transform(candidates, judge), lambda item: item["score"] >= THRESHOLD)
 
     return F.get(F.transform(F.array(tokens), found), 0)
 
@@ -202,7 +226,9 @@ def secret_findings(docs: DataFrame, forest: Forest, id_col: str = "doc_id", tex
 
 def redact_secrets(text: Column, forest: Forest, mark: str = "[SECRET]") -> Column:
     """The text with every secret replaced by a mark."""
-    return F.aggregate(_findings(text, forest), text, lambda done, item: F.replace(done, item["value"], F.lit(mark)))
+    # Longest first, as one secret may be a part of another.
+    values = F.array_sort(F.transform(_findings(text, forest), lambda item: F.struct((-F.length(item["value"])).alias("order"), item["value"].alias("value"))))
+    return F.aggregate(values, text, lambda done, item: F.replace(done, item["value"], F.lit(mark)))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
