@@ -1,7 +1,7 @@
 """Find credentials in texts and remove false positives with a random forest.
 
 Long tokens with a digit, web tokens, and values assigned to names like
-``password``, are candidates. A forest trained on labelled findings judges each one by its length,
+``password`` (with or without blanks between), are candidates. A forest trained on labelled findings judges each one by its length,
 character transitions, dictionary coverage, path and neighbouring words. The
 trained trees become arrays that a Column expression walks, so candidates are
 found, judged and redacted within their own row.
@@ -49,9 +49,13 @@ STARTER_FINDINGS = 6_000
 def _candidates(word: Column, before: Column) -> Column:
     """All parts of a word that may be credentials: value, lead (what names it in the word) and before.
 
-    ``before`` is the two words ahead.
+    ``before`` is the two words ahead. If they end in a credential's name and the
+    value is assigned to it, the word is read as if there were no blanks between.
     """
-    leads, values = (F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(group)) for group in (1, 2))
+    name = F.when(word.rlike("^[=:]"), F.regexp_extract(before, rf"{_NAME}[\"']?$", 0)).otherwise(
+        F.regexp_replace(F.regexp_extract(before, rf"{_NAME}[\"']?\s?[=:]{{1,2}}>?$", 0), " ", ""))
+    text = F.concat(name, word)
+    leads, values = (F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(group)) for group in (1, 2))
     found = F.zip_with(leads, values, lambda lead, value: F.struct(lead.alias("lead"), value.alias("value")))
     return F.transform(found, lambda item, i: F.struct(
         item["value"].alias("value"), F.regexp_extract(item["lead"], r"[^,;&?{}]*$", 0).alias("lead"),
