@@ -3,7 +3,8 @@
 A page is cut into blocks at block-level tags. The first pass decides a block by
 its place in the page, its link density, length and density of function words.
 Short blocks that this leaves open take the label of the nearest decided blocks
-of the same article in the second pass.
+of the same article in the second pass. On a page without any block decided as
+main text, all blocks left open are kept.
 """
 
 from __future__ import annotations
@@ -141,11 +142,14 @@ def extract_text(page: str | None) -> str:
                 last[found[i].article] = (i, verdicts[i])
     after.reverse()
     kept = []
+    undecided_page = True not in verdicts
     for i, block in enumerate(found):
         keep = verdicts[i]
         if keep is None:
             near = [(abs(i - at), not verdict) for at, verdict in filter(None, (before[i], after[i]))]
-            if block.article:  # one neighbour of main text is enough, and so is none that is decided
+            if undecided_page:
+                keep = True
+            elif block.article:  # one neighbour of main text is enough, and so is none that is decided
                 keep = not near or not all(other for _, other in near)
             else:
                 keep = bool(near) and not min(near)[1]

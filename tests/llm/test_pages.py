@@ -36,6 +36,13 @@ def test_main_text_keeps_the_article_only(spark):
     assert [r.n_chars for r in main_texts(odd).collect()][:2] == [0, 0]
 
 
+def test_pages_of_short_blocks_without_an_article_keep_their_text():
+    # The second text stands in for a language without listed function words.
+    for text in ("A short line.", "Talo on vanha ja puu kasvaa pihalla, jossa koira juoksee joka aamu."):
+        page = f"<body><nav>Menu</nav><ul><li><a href=\"/x\">Some other page</a></ul><p>{text}</p><p>{text}</p><footer>End</footer></body>"
+        assert extract_text(page) == f"{text}\n\n{text}"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     t = lambda day, hour: datetime(2024, 1, day, hour)
     kind = "record_id long, url string, fetched_at timestamp, kind string, etag string, last_modified string, headers array<struct<name:string,value:string>>"
