@@ -6,12 +6,16 @@ diagonals (place in the text minus place in the item). Shared q-grams are
 counted in overlapping diagonal bands. Regions that reach the bound are
 verified by an alignment within their band.
 
+A text may also quote only a part of an item. Items of 80 characters or more are
+therefore searched in overlapping windows too, by the same bound and alignment.
+Any 80 percent of such an item in a row hold a whole window.
+
 Texts and items are compared in lower case, with runs of white space as one space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 Q = 12
 #: Edits allowed for every hundred characters of an item.
 EDITS_PERCENT = 5
+#: Least and greatest length of a window; between them it is three quarters of its item.
+WINDOW = (60, 100)
 #: Items are searched in blocks of about so many characters, which bounds what each task holds.
 BLOCK_CHARS = 4_000_000
 #: Longer texts are searched in stretches of so many characters.
@@ -94,27 +100,35 @@ class GramIndex:
         return cls([i for i, _ in found], [codes for _, codes in found], edits, sizes + 1 - Q * (edits + 1),
                    distinct, np.append(starts, len(every)), item[order], place[order], table)
 
-    def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Item, first and last diagonal of each band with enough shared q-grams."""
+    def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place in the item and diagonal of every shared q-gram, in order of item and diagonal."""
         grams = _grams(codes)
         at = np.flatnonzero(self.table[grams >> np.uint64(64 - _TABLE_BITS)])
         if not len(at) or not len(self.grams):
-            return
+            return (np.empty(0, np.int64),) * 3
         slot = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         hit = self.grams[slot] == grams[at]
         at, slot = at[hit], slot[hit]
         counts = self.starts[slot + 1] - self.starts[slot]
         source = np.repeat(self.starts[slot] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        item = self.item[source]
-        width = self.edits[item] + 1
-        band = (np.repeat(at, counts) - self.place[source]) // width
-        offset = len(codes) + 2
-        keys = np.concatenate([item * 4 * offset + band + offset * 2, item * 4 * offset + band - 1 + offset * 2])
-        keys, shared = np.unique(keys, return_counts=True)
-        item, band = keys // (4 * offset), keys % (4 * offset) - 2 * offset
-        for i, b in zip(*(x[shared >= self.least[item]].tolist() for x in (item, band))):
-            w = int(self.edits[i]) + 1
-            yield i, b * w, (b + 2) * w - 1
+        item, place = self.item[source], self.place[source]
+        diagonal = np.repeat(at, counts) - place
+        order = np.lexsort((diagonal, item))
+        return item[order], place[order], diagonal[order]
+
+
+def _bands(item: np.ndarray, diagonal: np.ndarray, edits: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Item, first and last diagonal of each band with at least ``least`` shared q-grams of the item."""
+    if not len(item):
+        return
+    band = diagonal // (edits[item] + 1)
+    offset = int(np.abs(diagonal).max()) + 2
+    keys = np.concatenate([item * 4 * offset + band + offset * 2, item * 4 * offset + band - 1 + offset * 2])
+    keys, shared = np.unique(keys, return_counts=True)
+    item, band = keys // (4 * offset), keys % (4 * offset) - 2 * offset
+    for i, b in zip(*(x[shared >= least[item]].tolist() for x in (item, band))):
+        w = int(edits[i]) + 1
+        yield i, b * w, (b + 2) * w - 1
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -128,25 +142,70 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def _add(passages: list[tuple[int, int, int]], new: tuple[int, int, int], best: Callable) -> None:
+    """Add a passage; of those that overlap it, only the best stays."""
+    same = [x for x in passages if x[1] < new[2] and new[1] < x[2]]
+    passages[:] = [x for x in passages if x not in same] + [best([*same, new])]
+
+
+def _locate(item: np.ndarray, codes: np.ndarray, low: int, high: int, limit: int) -> tuple[int, int, int]:
+    """Edits, start and end of the best match of an item that starts between two places of the text."""
+    a = max(0, low)
+    region = codes[a:max(a, high + len(item) + limit)]
+    edits, end = align(item, region)
+    size = align(item[::-1], region[:end][::-1])[1]
+    return edits, a + end - size, a + end
+
+
+def _quotes(index: GramIndex, codes: np.ndarray, hits: tuple[np.ndarray, np.ndarray, np.ndarray],
+            whole: dict[int, list[tuple[int, int, int]]]) -> Iterator[tuple[int, int, int, int]]:
+    """Item, edits, start and end of every part of an item that holds a matching window, outside of whole items."""
+    item, place, diagonal = hits
+    sizes = np.array([len(codes) for codes in index.items], np.int64)
+    windows = np.clip(sizes * 3 // 4, *WINDOW)
+    limits = windows * EDITS_PERCENT // 100
+    least = np.where(windows * 4 <= sizes * 3 + 3, windows + 1 - Q * (limits + 1), np.iinfo(np.int64).max)
+    for i, low, high in _bands(item, diagonal, limits, least):
+        first, last = np.searchsorted(item, [i, i + 1])
+        first, last = first + np.searchsorted(diagonal[first:last], [low, high + 1])
+        places = np.sort(place[first:last])
+        size, limit = int(windows[i]), int(limits[i])
+        starts = np.arange(0, sizes[i] - size + 1, size // 20)
+        shared = np.searchsorted(places, starts + size - Q, "right") - np.searchsorted(places, starts)
+        starts = starts[shared >= least[i]].tolist()
+        if not starts or any(a < high + starts[-1] + size and low + starts[0] < b for _, a, b in whole.get(i, [])):
+            continue
+
+        def matches(start: int) -> bool:
+            a = max(0, low + start)
+            return align(index.items[i][start:start + size], codes[a:max(a, high + start + size + limit)])[0] <= limit
+
+        begin = next(filter(matches, starts), None)
+        if begin is not None:
+            end = next(filter(matches, reversed(starts))) + size
+            yield i, *_locate(index.items[i][begin:end], codes, low + begin, high + begin, limit)
+
+
 def find_passages(index: GramIndex, text: str | None) -> list[tuple]:
     """Item id, start and end in the text, and edits of every passage; overlapping finds of an item are one."""
     found: dict[int, list[tuple[int, int, int]]] = {}
+    quotes: dict[int, list[tuple[int, int, int]]] = {}
     codes, places = normalise(text or "")
     margin = max((len(item) + 2 * int(k) + 2 for item, k in zip(index.items, index.edits)), default=0)
     for first in range(0, max(1, len(codes)), STRETCH):
         part = codes[first:first + STRETCH + margin]
-        for i, low, high in index.regions(part):
-            item, limit = index.items[i], int(index.edits[i])
-            a = max(0, low)
-            region = part[a:max(a, high + len(item) + limit)]
-            edits, end = align(item, region)
-            if edits > limit:
-                continue
-            size = align(item[::-1], region[:end][::-1])[1]
-            start, end = first + a + end - size, first + a + end
-            others = found.setdefault(i, [])
-            same = [x for x in others if x[1] < end and start < x[2]]
-            found[i] = [x for x in others if x not in same] + [min([*same, (edits, start, end)])]
+        hits = index.hits(part)
+        whole: dict[int, list[tuple[int, int, int]]] = {}
+        for i, low, high in _bands(hits[0], hits[2], index.edits, index.least):
+            edits, start, end = _locate(index.items[i], part, low, high, int(index.edits[i]))
+            if edits <= index.edits[i]:
+                whole.setdefault(i, []).append((edits, start, end))
+                _add(found.setdefault(i, []), (edits, first + start, first + end), min)
+        for i, edits, start, end in _quotes(index, part, hits, whole):
+            _add(quotes.setdefault(i, []), (edits, first + start, first + end), lambda same: max(same, key=lambda x: (x[2] - x[1], -x[0])))
+    for i, passages in quotes.items():
+        others = found.setdefault(i, [])
+        others += [x for x in passages if not any(x[1] < end and start < x[2] for _, start, end in others)]
     return [(index.ids[i], int(places[start]), int(places[end - 1]) + 1, edits)
             for i, passages in found.items() for edits, start, end in sorted(passages, key=lambda x: x[1])]
 
@@ -162,7 +221,7 @@ def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[G
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Every passage of a document that matches a benchmark item within the edit budget.
+    """Every passage of a document that matches a benchmark item, or a window of it, within the edit budget.
 
     Returns doc_id, item_id, start and end (code points of the text) and edits,
     one row per passage and input row. Documents without one, with a NULL text or

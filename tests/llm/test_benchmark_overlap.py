@@ -47,6 +47,21 @@ def test_edited_passages_are_found_and_others_are_not():
                 assert " ".join(text[got[0][1]:got[0][2]].lower().split()) == item
 
 
+def test_quotes_of_most_of_an_item_are_found():
+    rng = random.Random(4)
+    items = [(i, item) for i in range(40) if len(item := invented(rng, rng.randrange(16, 90))) >= 80]
+    index = GramIndex.build(items)
+    for i, item in items:
+        size = -(-len(item) * 4 // 5)
+        for start in (0, (len(item) - size) // 2, len(item) - size):
+            quote = item[start:start + size]
+            text = f"{invented(rng, 30)} # {quote} # {invented(rng, 30)}"
+            (found, a, b, edits), = find_passages(index, text)
+            # A window at either end may reach over the quote by as many edits as it may have.
+            assert found == i and edits <= 10 and len(set(range(a, b)) & set(range(text.index(quote), text.index(quote) + size))) >= 0.7 * size
+        assert find_passages(index, f"{invented(rng, 30)} {item[:40]} {invented(rng, 30)}") == []
+
+
 def test_items_and_texts_of_every_short_length():
     letters = "the quick brown fox jumps over a lazy dog"
     for size in range(len(letters) + 1):
