@@ -24,43 +24,51 @@ PARENT_KEY = ["p1", "p2"]
 
 
 def _paths(turns: DataFrame) -> DataFrame:
-    """Each conversation's nodes: conv_id, depth, the node's and its parent's key, bytes of the last text, is_end.
+    """Each conversation's nodes, from the root on: conv_id, depth, the node's and its parent's key, bytes of the last text, is_end.
 
-    A node's key combines the hashes of its turns with their places: 128 bits, so
-    that different starts practically never share one.
+    ``turns`` also has rows that are no turn (``spoken`` is false) and only name a
+    conversation. A node's key combines the hashes of its turns with their places:
+    128 bits, so that different starts practically never share one.
     """
-    ordered = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
+    conversation = Window.partitionBy("conv_id")
+    ordered = conversation.orderBy(F.desc("spoken"), F.asc_nulls_first("turn"), "role", "text")
     place = F.row_number().over(ordered)
-    out = turns.select("conv_id", place.alias("depth"), F.octet_length("text").cast("long").alias("bytes"),
+    out = turns.select("conv_id", "spoken", place.alias("depth"), F.octet_length("text").cast("long").alias("bytes"),
                        F.xxhash64(place, "role", "text").alias("h1"), F.xxhash64("text", "role", place).alias("h2"))
-    by_depth = Window.partitionBy("conv_id").orderBy("depth")
-    so_far = by_depth.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = conversation.orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     out = out.select("*", F.bit_xor("h1").over(so_far).alias("k1"), F.bit_xor("h2").over(so_far).alias("k2"),
-                     F.lead("depth").over(by_depth).isNull().alias("is_end"))
-    return out.select("conv_id", "depth", *KEY, F.col("k1").bitwiseXOR(F.col("h1")).alias("p1"),
-                      F.col("k2").bitwiseXOR(F.col("h2")).alias("p2"), "bytes", "is_end")
+                     F.count_if("spoken").over(conversation).alias("n_turns"))
+    none, zero = F.lit(None).cast("long"), F.lit(0).cast("long")
+    node = F.struct("depth", "k1", "k2", F.col("k1").bitwiseXOR(F.col("h1")).alias("p1"), F.col("k2").bitwiseXOR(F.col("h2")).alias("p2"),
+                    "bytes", (F.col("depth") == F.col("n_turns")).alias("is_end"))
+    root = F.struct(F.lit(0).alias("depth"), zero.alias("k1"), zero.alias("k2"), none.alias("p1"), none.alias("p2"), zero.alias("bytes"),
+                    (F.col("n_turns") == 0).alias("is_end"))
+    found = F.filter(F.array(F.when(F.col("spoken"), node), F.when(F.col("depth") == 1, root)), lambda x: x.isNotNull())
+    return out.select("conv_id", F.inline(found))
 
 
-def _linked(nodes: DataFrame) -> DataFrame:
-    """Add parent, parent_conv_id, next_sibling, first_child and n_children; children are ordered by conv_id.
+def _linked(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add parent, parent_conv_id, next_sibling, first_child, n_children and the columns of ``ends``.
 
     A node may have as many children as there are conversations. They are ordered
-    within spans of ids, and the spans are then linked to each other.
+    by conv_id within spans of ids, and the spans are then linked to each other.
     """
-    children = nodes.where("depth > 0").select(*PARENT_KEY, "conv_id", "node", F.expr(f"conv_id div {SPAN}").alias("span"))
-    spans = children.groupBy(*PARENT_KEY, "span").agg(F.min_by("node", "conv_id").alias("first"), F.count("*").alias("n"))
-    parents = nodes.select(F.col("k1").alias("p1"), F.col("k2").alias("p2"), F.col("node").alias("parent"),
-                           F.col("conv_id").alias("parent_conv_id"))
-    following = F.lead("first").over(Window.partitionBy(*PARENT_KEY).orderBy("span"))
-    linked = spans.select("*", following.alias("next_first")).join(parents, PARENT_KEY)
+    nodes = nodes.withColumn("span", F.expr(f"conv_id div {SPAN}"))
+    spans = (nodes.where("depth > 0").groupBy(*PARENT_KEY, "span")
+             .agg(F.min_by("node", "conv_id").alias("first"), F.count("*").alias("n")))
+    by_parent = Window.partitionBy(*PARENT_KEY)
+    in_order = by_parent.orderBy("span")
+    spans = spans.select(
+        F.col("p1").alias("k1"), F.col("p2").alias("k2"), "span", "first", F.lead("first").over(in_order).alias("next_first"),
+        F.lag("first").over(in_order).isNull().alias("leads"), F.sum("n").over(by_parent).alias("n_children"))
+    parents = nodes.select(*KEY, F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    links = spans.join(parents, KEY).select(
+        F.col("k1").alias("p1"), F.col("k2").alias("p2"), "span", "next_first", "parent", "parent_conv_id")
+    below = spans.where("leads").select(*KEY, F.col("first").alias("first_child"), "n_children")
     next_here = F.lead("node").over(Window.partitionBy(*PARENT_KEY, "span").orderBy("conv_id"))
-    siblings = (children.select("*", next_here.alias("next_here"))
-                .join(linked.drop("first", "n"), [*PARENT_KEY, "span"])
-                .select("node", "parent", "parent_conv_id", F.coalesce("next_here", "next_first").alias("next_sibling")))
-    below = spans.groupBy(F.col("p1").alias("k1"), F.col("p2").alias("k2")).agg(
-        F.min_by("first", "span").alias("first_child"), F.sum("n").alias("n_children"))
-    return (nodes.join(siblings, "node", "left").join(below, KEY, "left")
-            .withColumn("n_children", F.coalesce("n_children", F.lit(0))))
+    return (nodes.join(below, KEY, "left").join(ends, KEY, "left").withColumn("next_here", next_here)
+            .join(links, [*PARENT_KEY, "span"], "left")
+            .withColumns({"next_sibling": F.coalesce("next_here", "next_first"), "n_children": F.coalesce("n_children", F.lit(0))}))
 
 
 def _ends_hashes(ends: DataFrame) -> DataFrame:
@@ -109,31 +117,22 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     (k - 1) * n. Without conversations there are no nodes.
     """
     checkpoint_root(turns.sparkSession)
-    turns = turns.where("conv_id is not null").select(
-        F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"))
-    paths = _paths(turns).checkpoint()
-    top = [F.lit(0).cast("long").alias(c) for c in KEY]
-    with_turns = paths.where("depth = 1").select("conv_id", F.lit(True).alias("spoken"))
-    if conversations is None:
-        everyone = with_turns
-    else:
-        others = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long"), F.lit(False).alias("spoken"))
-        everyone = with_turns.union(others).groupBy("conv_id").agg(F.max("spoken").alias("spoken")).checkpoint()
-
-    nodes = paths.groupBy(*KEY).agg(F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), *[F.max(c).alias(c) for c in PARENT_KEY],
-                                    F.count("*").alias("n_convs"), F.max("bytes").alias("bytes"))
-    root = everyone.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0").select(
-        *top, "conv_id", F.lit(0).alias("depth"), *[F.lit(None).cast("long").alias(c) for c in PARENT_KEY], "n_convs",
-        F.lit(0).cast("long").alias("bytes"))
-    # Along the tour, the next node mostly belongs to the same or a near conversation.
-    nodes = (nodes.union(root).repartitionByRange("conv_id", "depth").sortWithinPartitions("conv_id", "depth")
+    talk = turns.where("conv_id is not null").select(
+        F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        F.lit(True).alias("spoken"))
+    if conversations is not None:
+        talk = talk.union(conversations.where("conv_id is not null").select(
+            F.col("conv_id").cast("long"), F.lit(None).cast(turns.schema["turn"].dataType), F.lit(""), F.lit(""), F.lit(False)))
+    paths = _paths(talk).checkpoint()
+    nodes = (paths.groupBy(*KEY)
+             .agg(F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), *[F.max(c).alias(c) for c in PARENT_KEY],
+                  F.count("*").alias("n_convs"), F.max("bytes").alias("bytes"))
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    tree = _linked(nodes).checkpoint()
+    tree = _linked(nodes, _ends_hashes(paths.where("is_end"))).checkpoint()
+    # Along the tour, the next node mostly belongs to the same or a near conversation.
     sums = subtree_sums(tree.select(
-        "node", "first_child", "next_sibling", "parent", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
-        ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens")), ["n_leaves", "saved_tokens"])
-    ends = paths.where("is_end").select(*KEY, "conv_id").union(everyone.where("not spoken").select(*top, "conv_id"))
-    return (tree.join(sums, "node").join(_ends_hashes(ends), KEY, "left")
+        "node", "first_child", "next_sibling", "parent", "conv_id", "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
+        ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens")), ["n_leaves", "saved_tokens"], ["conv_id", "depth"])
+    return (tree.join(sums, "node")
             .select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
                     "saved_tokens", F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256")))

@@ -32,9 +32,9 @@ def plain_trie(turns, others=()):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("span, chunk", [(4096, 1 << 20), (3, 1)])
+@pytest.mark.parametrize("span, chunk", [(4096, 1 << 20), (3, 40)])
 def test_equals_plain_starts(spark, monkeypatch, span, chunk):
-    """Also where siblings lie in many spans and no arcs are joined before the jumps."""
+    """Also where siblings lie in many spans and most of the list is ranked by jumps."""
     monkeypatch.setattr(conversation_trie, "SPAN", span)
     monkeypatch.setattr(euler_tour, "CHUNK_ARCS", chunk)
     pick = random.Random(5)
