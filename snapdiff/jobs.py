@@ -8,12 +8,12 @@ checkpoint folder (or a folder passed in) and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff import schemas
 from snapdiff.feeds import MEMBER_FEEDS
-from snapdiff.operators import community, counters, health, history, inventory, issues, lineage, members, scorecard, timing
+from snapdiff.operators import adoption, community, counters, health, history, inventory, issues, lineage, members, scorecard, timing
 from snapdiff.plans import cycle, monitors
 from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
@@ -233,12 +233,11 @@ WATCHLIST = ["varnholt/varnholt-engine", "varnholt"]
 
 
 def filter_targets(spark: SparkSession, root: str, watchlist: list[str] | None = None) -> DataFrame:
-    """Normalised snapshot records of the targets on a watchlist only."""
+    """Normalised snapshot records of the targets on a watchlist only, told by their runs."""
     targets = sorted(set(watchlist if watchlist is not None else WATCHLIST))
-    tables = LandedTables(spark, root)
-    runs = lineage.lineage(tables.poll_runs)
-    inputs = {feed: members.listings_of(records, targets) for feed, records in monitors.member_inputs(tables).items()}
-    return members.for_targets(members.snapshots(inputs, runs), targets).select(
+    tables, runs = _setup(spark, root)
+    watched = members.for_targets(runs, targets)
+    return monitors.member_snapshots(tables.for_runs(watched), watched).select(
         "feed", "target", "poll_id", "member_key", "label")
 
 
@@ -256,6 +255,26 @@ def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     return health.quarantine(records, tables.poll_runs)
 
 
+def invalid_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Download and install counts that aren't whole numbers, which explain low totals and missing alerts."""
+    tables, runs = _setup(spark, root)
+    return health.invalid_counts(tables.repo_releases, tables.formula_analytics, runs)
+
+
+# ---- growth ---------------------------------------------------------------
+
+def star_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each repository's stars day by day since its first one, long before monitoring began."""
+    tables, runs = _setup(spark, root)
+    return adoption.star_history(tables.repo_stargazers, runs)
+
+
+def release_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads of each release and its share of the repository's new downloads."""
+    tables, runs = _setup(spark, root)
+    return adoption.release_adoption(tables.repo_releases, runs)
+
+
 # ---- cloud inventory ------------------------------------------------------
 
 def resources_normalised(spark: SparkSession, root: str) -> DataFrame:
@@ -421,6 +440,41 @@ def monitor_resume(spark: SparkSession, root: str, state_dir: str | None = None,
     return store.read_alerts().where(F.col("poll_id") > k)
 
 
+def _cycles(runs: DataFrame, cycle_of: Column) -> list[int]:
+    """The numbers of the cycles that have a committed run, in order."""
+    return [row[0] for row in runs.select(cycle_of.alias("cycle")).distinct().orderBy("cycle").collect()]
+
+
+def monitor_log(spark: SparkSession, root: str, state_dir: str | None = None, polls_per_cycle: int = 12) -> DataFrame:
+    """The service's log through crashes: a drill in which every cycle stops after its first post and starts again.
+
+    Returns a line for each starting value, each alert and each formula poll whose
+    increase is unknown. Nothing is really sent.
+    """
+    store = _store(spark, state_dir, "monitor")
+    tables, runs = _setup(spark, root)
+    cycle_of = F.ceil(F.col("poll_id") / polls_per_cycle)
+    for number in _cycles(runs, cycle_of):
+        for transport in (delivery.BreaksAfterFirstPost(), delivery.AcceptAll()):
+            try:
+                cycle.advance(store, tables, runs, cycle_of == number, channels=tables.alert_channels, transport=transport)
+            except Exception as exc:
+                if delivery.DRILL not in str(exc):
+                    raise
+    return store.read_log()
+
+
+def store_compaction(spark: SparkSession, root: str, state_dir: str | None = None, polls_per_cycle: int = 12) -> DataFrame:
+    """Build the snapshot store cycle by cycle, merge its batches into few files and report what it holds."""
+    store = _store(spark, state_dir, "monitor")
+    tables, runs = _setup(spark, root)
+    cycle_of = F.ceil(F.col("poll_id") / polls_per_cycle)
+    for number in _cycles(runs, cycle_of):
+        cycle.advance(store, tables, runs, cycle_of == number)
+    store.compact()
+    return cycle.snapshot_contents(store)
+
+
 def monitor_schedule(spark: SparkSession, root: str, state_dir: str | None = None,
                      polls_per_cycle: int = 12, outage: int = 2) -> DataFrame:
     """A drill of the monitor in service: cycle after cycle on one store, with an outage of Slack.
@@ -433,17 +487,15 @@ def monitor_schedule(spark: SparkSession, root: str, state_dir: str | None = Non
     store = _store(spark, state_dir, "monitor")
     tables, runs = _setup(spark, root)
     cycle_of = F.ceil(F.col("poll_id") / polls_per_cycle)
-    drill = new_batch()
-    for (number,) in runs.select(cycle_of.alias("cycle")).distinct().orderBy("cycle").collect():
+    for number in _cycles(runs, cycle_of):
         cycle.advance(store, tables, runs, cycle_of == number, channels=tables.alert_channels,
-                      transport=delivery.SlackOutage() if number == outage else delivery.AcceptAll(),
-                      attempt=f"{number}-{drill}")
+                      transport=delivery.SlackOutage() if number == outage else delivery.AcceptAll(), label=str(number))
     alerts = store.read_alerts().withColumn("cycle", cycle_of)
     n_channels = payloads.enabled_channels(tables.alert_channels).select("channel").distinct().count()
     if not n_channels or store.committed().isEmpty():
         return alerts.withColumn("delivered_cycle", F.lit(None).cast("bigint"))
     received = (delivery.delivered_by(spark, store.path("receipts"))
-                .groupBy("alert_id", "channel").agg(F.min(F.split_part("attempt", F.lit("-"), F.lit(1)).cast("bigint")).alias("cycle"))
+                .groupBy("alert_id", "channel").agg(F.min(F.split_part("attempt", F.lit("-"), F.lit(-1)).cast("bigint")).alias("cycle"))
                 .groupBy("alert_id").agg(F.count("*").alias("n"), F.max("cycle").alias("delivered_cycle"))
                 .where(F.col("n") == n_channels).drop("n"))
     return alerts.join(received, "alert_id", "left")

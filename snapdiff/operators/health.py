@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.json import json_array, json_doc, json_object, json_string
+from snapdiff.functions.text import url_file_name
+from snapdiff.operators.counters import WINDOWS
 
 
 def poll_coverage(poll_runs: DataFrame) -> DataFrame:
@@ -80,3 +82,34 @@ def quarantine(records: dict[str, DataFrame], poll_runs: DataFrame) -> DataFrame
     )
     return rows.join(status, "run_id", "left").select(
         "feed", "run_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def count_problem(count: Column) -> Column:
+    """Why a JSON value isn't a whole number: missing, text, number or other; NULL if it is one."""
+    kind = F.schema_of_variant(count)
+    return (F.when(count.isNull() | (kind == "VOID"), "missing").when(kind == "BIGINT", None).when(kind == "STRING", "text")
+            .when(kind.rlike("^(DOUBLE|FLOAT|DECIMAL)"), "number").otherwise("other"))
+
+
+def invalid_counts(releases: DataFrame, formulae: DataFrame, runs: DataFrame) -> DataFrame:
+    """Download and install counts of committed polls that aren't whole numbers, with what was found instead.
+
+    Such counts are left out of totals and keep alerts from being sent. Release
+    records count each time they are repeated; a formula's repeated records once.
+    """
+    def committed(records: DataFrame, feed: str) -> DataFrame:
+        return records.join(runs.where(F.col("feed") == feed).select("run_id", "feed", "target", "poll_id"), "run_id")
+
+    assets = (committed(releases.select("run_id", "assets"), "releases")
+              .select("feed", "target", "poll_id", F.explode(json_array(json_doc("assets"))).alias("e"))
+              .where(F.schema_of_variant("e").startswith("OBJECT"))
+              .select("feed", "target", "poll_id", url_file_name(json_string(F.col("e"), "$.browser_download_url")).alias("item"),
+                      F.try_variant_get("e", "$.download_count", "variant").alias("count")))
+    windows = F.array(*[F.struct(F.lit(w).alias("item"), F.try_element_at(
+        json_object(F.col("doc"), f"$.install['{w}']"), F.col("formula_name")).alias("count")) for w in WINDOWS])
+    installs = (committed(formulae.select("run_id", "formula_name", "analytics").distinct(), "formulae")
+                .withColumn("doc", json_doc("analytics")).where(F.schema_of_variant("doc").startswith("OBJECT"))
+                .select("feed", "target", "poll_id", F.inline(windows)))
+    found = assets.unionByName(installs).withColumn("problem", count_problem(F.col("count"))).where("problem is not null")
+    text = F.when(F.col("problem") == "text", F.try_variant_get("count", "$", "string")).when(F.col("problem") != "missing", F.to_json("count"))
+    return found.select("feed", "target", "poll_id", "item", "problem", text.alias("value"))

@@ -126,16 +126,17 @@ def exports(expected: DataFrame, listed: DataFrame, keys: DataFrame) -> DataFram
     """Connection secrets of deployed storage accounts and workspaces.
 
     A key row attaches only to the resource with the same subscription,
-    group and name, never to another resource of the subscription. The
-    secrets stay in the returned data; nothing here logs them.
+    group and name, never to another resource of the subscription; of several
+    such rows the one with the smallest ``key_id`` counts. The secrets stay in the returned data; nothing here logs them.
     """
     key_rel = F.create_map(*[F.lit(x) for pair in KEY_RELATION_OF_KIND.items() for x in pair])
     exp = expected.where(F.col("kind").isin(*KEY_RELATION_OF_KIND)).select(
         "expected_id", "kind", "subscription_id", "resource_group", "name",
         F.try_element_at(key_rel, F.col("kind")).alias("relation"))
-    key_rows = keys.select(
+    first = F.min_by(F.struct("keys", "primary_shared_key"), "key_id").alias("first")
+    key_rows = keys.groupBy("relation", "subscription_id", "resource_group", "name").agg(first).select(
         "relation", "subscription_id", "resource_group", "name",
-        first_array_value(json_doc("keys")).alias("first_key"), "primary_shared_key")
+        first_array_value(json_doc("first.keys")).alias("first_key"), "first.primary_shared_key")
     workspaces = (
         normalise_resources(listed).where(F.col("kind") == "log_analytics_workspace")
         .groupBy("subscription_id", "resource_group", "name")

@@ -83,8 +83,3 @@ def focus(runs: DataFrame, polls: DataFrame) -> DataFrame:
         F.when(F.col("next_is_focus"), F.col("next_poll_id")).alias("next_poll_id"),
     )
 
-
-def poll_ids(runs: DataFrame) -> list[int]:
-    """The distinct poll numbers of a (focused) lineage: a short list, one per poll."""
-    polls = runs.select("poll_id").union(runs.select(F.col("prev_poll_id").alias("poll_id")))
-    return [r[0] for r in polls.where(F.col("poll_id").isNotNull()).distinct().collect()]

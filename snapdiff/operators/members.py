@@ -49,6 +49,8 @@ def previous_rows(snap: DataFrame) -> DataFrame:
 
 
 PRESENCE_KEY = ["feed", "target", "member_key", "null_group"]
+#: Groups that share the NULL keys of one target's poll.
+NULL_GROUPS = 64
 
 
 def presence(snap: DataFrame) -> DataFrame:
@@ -65,12 +67,13 @@ def presence(snap: DataFrame) -> DataFrame:
     rows travel as counts. Range frames over ``poll_id`` find the nearest
     other poll holding the key even when several labels share a poll.
 
-    A NULL key never matches, so NULL keys are grouped per poll
-    (``null_group``): they are never seen at another poll, which makes them
-    new at every compared poll, and they cannot pile up in one partition.
+    A NULL key never matches, so NULL keys are grouped per poll and by the task
+    that read them (``null_group``, up to ``NULL_GROUPS``): they are never seen at another
+    poll, which makes them new at every compared poll, and they cannot pile up
+    in one partition. Their counts come in as many rows, to be added up.
     """
-    grouped = snap.withColumn(
-        "null_group", F.when(F.col("member_key").isNull(), F.col("poll_id")))
+    dealt = F.col("poll_id") * NULL_GROUPS + F.spark_partition_id() % NULL_GROUPS
+    grouped = snap.withColumn("null_group", F.when(F.col("member_key").isNull(), dealt))
     keyed = grouped.repartition(*PRESENCE_KEY)
     poll_cols = [*PRESENCE_KEY, "poll_id", "prev_poll_id", "next_poll_id"]
     per_label = keyed.groupBy(*poll_cols, "label").agg(F.count(F.lit(1)).alias("n"))
@@ -176,18 +179,6 @@ def latest_rows(snap: DataFrame) -> DataFrame:
     return snap.where(F.col("next_poll_id").isNull()).select(*KEY, "member_key", "label")
 
 
-def listings_of(records: DataFrame, watchlist: list[str]) -> DataFrame:
-    """Feed records that may belong to a watched target, by filters that reach the scan.
-
-    Owner and repository are filtered each on its own, which also lets one
-    target's owner with another's repository through.
-    """
-    if "username" in records.columns:
-        return records.where(F.col("username").isin(*watchlist))
-    owners, _, repos = zip(*[target.partition("/") for target in watchlist]) if watchlist else ((), (), ())
-    return records.where(F.col("owner").isin(*set(owners)) & F.col("repo").isin(*set(repos)))
-
-
 def for_targets(df: DataFrame, watchlist: list[str] | DataFrame, on: str = "target") -> DataFrame:
     """Rows whose ``on`` column equals a watchlist entry exactly.
 

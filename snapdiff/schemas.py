@@ -85,6 +85,10 @@ POLLS = _schema(
 MEMBERS = _schema(
     ("feed", S), ("target", S), ("poll_id", L), ("member_key", S), ("label", S),
 )
+LOG = _schema(("feed", S), ("target", S), ("poll_id", L), ("level", S), ("line", S))
+OWED = _schema(("alert_id", S), ("channel", S), ("body", S))
+SENT = _schema(("ended_at", T))
+MERGES = _schema(("files_before", L), ("files_after", L))
 ASSETS = _schema(("target", S), ("poll_id", L), ("asset_name", S), ("download_count", L))
 INSTALLS = _schema(
     ("target", S), ("poll_id", L), ("installs_30d", L), ("installs_90d", L), ("installs_365d", L),

@@ -40,26 +40,27 @@ class LandedTables:
             return self.read(table)
         raise AttributeError(table)
 
-    def for_polls(self, poll_ids: list[int]) -> "LandedTables":
-        """The same tables with feed records limited to the given polls.
+    def for_runs(self, runs: DataFrame) -> "LandedTables":
+        """The same tables with feed records limited to the range of the given runs.
 
-        Incremental work (one poll, one streaming batch) then reads only the
-        records of the polls it compares: the ``poll_id`` filter reaches the
-        Parquet scan, where row-group statistics or a poll-partitioned layout
-        skip the rest.
+        Incremental work (one poll, one streaming batch) then skips the records
+        of most other runs: run numbers grow with time, and the range reaches the
+        Parquet scan, where file and row-group statistics rule out the rest. Records
+        belong to a run by ``run_id`` alone, so the join on it still has to follow.
         """
-        return _PollTables(self.spark, self.root, self.fmt, sorted(set(poll_ids)))
+        low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
+        return _RunTables(self.spark, self.root, self.fmt, low, high)
 
 
-class _PollTables(LandedTables):
-    def __init__(self, spark: SparkSession, root: str, fmt: str, poll_ids: list[int]):
+class _RunTables(LandedTables):
+    def __init__(self, spark: SparkSession, root: str, fmt: str, low: int | None, high: int | None):
         super().__init__(spark, root, fmt)
-        self.poll_ids = poll_ids
+        self.low, self.high = low, high
 
     def read(self, table: str) -> DataFrame:
         df = super().read(table)
-        if table != "poll_runs" and "poll_id" in df.columns:
-            df = df.where(F.col("poll_id").isin(*self.poll_ids))
+        if table != "poll_runs" and "run_id" in df.columns:
+            df = df.where(F.col("run_id").between(F.lit(self.low), F.lit(self.high)))
         return df
 
 

@@ -13,7 +13,8 @@ SELECT e.expected_id, e.kind,
                   THEN json_extract_string(k.keys, '$[0].value') END) END)
             ELSE k.primary_shared_key END AS secret
 FROM expected_resources e
-JOIN cloud_keys k
+JOIN (SELECT * FROM cloud_keys QUALIFY row_number() OVER (
+      PARTITION BY relation, subscription_id, resource_group, name ORDER BY key_id) = 1) k
   ON k.subscription_id = e.subscription_id AND k.resource_group = e.resource_group AND k.name = e.name
  AND k.relation = CASE e.kind WHEN 'storage_account' THEN 'storage.accounts_keys'
                               WHEN 'log_analytics_workspace' THEN 'log_analytics.shared_keys' END

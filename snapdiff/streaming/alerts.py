@@ -70,7 +70,7 @@ class AlertStream:
         ).select(*KEY)
         affected = new_polls.unionByName(followers).distinct()
         focused = lineage.focus(runs, affected).checkpoint()
-        tables = self.tables.for_polls(lineage.poll_ids(focused))
+        tables = self.tables.for_runs(focused)
         alerts = monitors.all_alerts(tables, focused)
         write_batch(alerts, self.path("alerts"), batch_id)
         write_batch(affected, self.path("computed"), batch_id)

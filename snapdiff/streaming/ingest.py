@@ -4,12 +4,12 @@ The five membership feed tables and the poll log are read as streams and
 unioned into one stream, so a single micro-batch sees both kinds of rows in
 order and no two batches race on the same snapshot folder. Each batch:
 
-1. appends its records, projected to member key and label, to a buffer
-   partitioned by poll;
+1. appends its records, projected to member key and label, to a buffer in
+   the order of their runs;
 2. appends its newly committed runs (repeated log rows add nothing);
 3. writes the snapshots of the runs that gained rows: newly committed ones,
-   and already committed ones whose records arrived late. Only their polls
-   are read from the buffer.
+   and already committed ones whose records arrived late. Only the range of
+   these runs is read from the buffer.
 
 Buffer and runs are written one folder per batch id, and a snapshot written
 again replaces the earlier one, so a replayed batch changes nothing.
@@ -41,7 +41,6 @@ EVENT_SCHEMA = StructType([
 BUFFER_SCHEMA = StructType([
     StructField("feed", StringType()), StructField("run_id", LongType()),
     StructField("member_key", StringType()), StructField("label", StringType()),
-    StructField("poll_id", LongType()),
 ])
 
 
@@ -68,7 +67,7 @@ class IngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.where(F.col("source") == "record").select(*BUFFER_SCHEMA.fieldNames())
-        write_batch(records, self.path("buffer"), batch_id, by=("poll_id",))
+        write_batch(records.sortWithinPartitions("run_id"), self.path("buffer"), batch_id)
         prior = read_batches(self.spark, self.path("runs"), RUNS_SCHEMA, before=batch_id)
         polls = batch.where(F.col("source") == "run")
         new = lineage.committed_runs(polls).join(prior.select("run_id"), "run_id", "left_anti")
@@ -82,11 +81,10 @@ class IngestStream:
             F.col("batch") == batch_id).select("feed", "run_id")
         touched = (lineage.with_neighbours(runs).join(arrived.unionByName(newly).distinct(), ["feed", "run_id"], "left_semi")
                    .where(F.col("feed").isin(*MEMBER_FEEDS)))
-        polls = [row.poll_id for row in touched.select("poll_id").distinct().collect()]
-        if not polls:
+        low, high = touched.agg(F.min("run_id"), F.max("run_id")).first()
+        if low is None:
             return
-        rows = (buffer.where(F.col("poll_id").isin(polls)).drop("poll_id", "batch")
-                .join(touched, ["feed", "run_id"]))
+        rows = buffer.where(F.col("run_id").between(low, high)).drop("batch").join(touched, ["feed", "run_id"])
         name = new_batch()
         self.store.write_members(rows, name)
         self.store.commit(touched, name)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapdiff import jobs
 from snapdiff.operators import lineage
 from snapdiff.plans import cycle
+from snapdiff.sinks import delivery
 from snapdiff.sinks.snapshot_store import SnapshotStore
 from snapdiff.sources.landed import LandedTables
 from tests.landed import Landing
@@ -98,3 +99,63 @@ def test_a_poll_written_again_as_empty_has_no_members(spark, tmp_path):
         land.members("stargazers", "o/b", 1, ["cy"])
         stored = sorted_rows(jobs.ingest_snapshots(spark, land.write(spark, tmp_path), state))
         assert [row[3] for row in stored] == [*names, "cy"]
+
+
+def feeds_of_every_kind():
+    """Five polls of all kinds of feeds; one record names another poll and owner than its run."""
+    land = landing()
+    for poll in (1, 2, 3, 4):
+        land.releases("o/r", poll, [[("https://x/v1/a.zip", poll * 3)]])
+        land.formula("tool", poll, (poll * 5, poll * 9, None if poll == 3 else poll * 20))
+    stray = next(r for r in land.rows["repo_stargazers"] if r["login"] == "dee")
+    stray.update(poll_id=1, owner="someone", repo="else")
+    return land
+
+
+def test_records_belong_to_their_run_whatever_else_they_name(spark, tmp_path):
+    root = feeds_of_every_kind().write(spark, tmp_path)
+    replayed = sorted_rows(jobs.replay_alerts(spark, root))
+    assert any("dee" in r[7] for r in replayed)
+    assert sorted_rows(jobs.monitor_poll(spark, root)) == [r for r in replayed if r[3] == 4]
+    assert sorted_rows(jobs.stream_alerts(spark, root)) == replayed
+    watched = sorted(tuple(r) for r in jobs.filter_targets(spark, root, ["o/r"]).collect())
+    assert watched == sorted(tuple(r) for r in jobs.ingest_snapshot_rows(spark, root).where("target = 'o/r'").collect())
+
+
+def test_a_cycle_that_stops_while_sending_loses_neither_line_nor_post(spark, tmp_path):
+    land = feeds_of_every_kind()
+    # Made-up webhook URL for the test; it is never contacted.
+    land.rows["alert_channels"] = [dict(channel="s", kind="slack", url="https://hooks.example.test/s")]
+    root = land.write(spark, tmp_path)
+    store, tables = SnapshotStore(spark, str(tmp_path / "state")), LandedTables(spark, root)
+    runs = lineage.lineage(tables.poll_runs)
+    send = lambda which, transport: cycle.advance(store, tables, runs, which, channels=tables.alert_channels, transport=transport)
+    with pytest.raises(Exception, match="drill"):
+        send(F.col("poll_id") <= 2, delivery.BreaksAfterFirstPost())
+    found = store.read_alerts().count()
+    assert store.read_log().where("line like '%new%' and level = 'INFO'").count() == found > 0
+    send(F.col("poll_id") <= 2, delivery.SlackOutage())
+    assert store.read_owed(store.last_attempt()).count() == found
+    send(None, delivery.AcceptAll())
+    delivered = delivery.delivered_by(spark, store.path("receipts"))
+    assert delivered.count() == delivered.select("alert_id").distinct().count() == store.read_alerts().count() > found
+    assert store.read_owed(store.last_attempt()).isEmpty() and store.new_alerts(store.last_attempt()).isEmpty()
+    assert store.read_log().where("level = 'ERROR'").count() == 2
+
+
+def test_compaction_keeps_every_snapshot_in_fewer_files(spark, tmp_path):
+    root = feeds_of_every_kind().write(spark, tmp_path)
+    store, tables = SnapshotStore(spark, str(tmp_path / "state")), LandedTables(spark, root)
+    runs = lineage.lineage(tables.poll_runs)
+    for poll in (1, 2, 3):
+        cycle.advance(store, tables, runs, F.col("poll_id") == poll)
+    reads = lambda: [sorted(map(repr, r.collect())) for r in (store.read_members(), store.read_assets(), store.read_installs(), cycle.snapshot_contents(store))]
+    before = reads()
+    merge = store.compact().collect()[0]
+    assert reads() == before and merge.files_after < merge.files_before
+    assert not list((tmp_path / "state" / "members").glob("batch=*"))
+    cycle.advance(store, tables, runs, F.col("poll_id") == 4)
+    assert sorted_rows(store.read_alerts()) == sorted_rows(jobs.replay_alerts(spark, root))
+    after = reads()
+    store.compact()
+    assert reads() == after
