@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -72,6 +73,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[tuple[str, bool]] = []
     # Open elements: tag, whether it starts an aside, the article it belongs to.
     stack: list[tuple[str, bool, int]] = []
+    opened: Counter[str] = Counter()
     asides = links = articles = 0
 
     def close_block() -> None:
@@ -81,15 +83,18 @@ def blocks(page: str) -> list[Block]:
             found.append(Block(text, linked, asides > 0, stack[-1][2] if stack else 0))
         parts.clear()
 
-    at = 0
+    # No tag ends after the last ">", so what is there isn't searched for any.
+    at, last = 0, page.rfind(">") + 1
     while at < len(page):
-        tag = _MARKUP.search(page, at)
-        text = page[at:tag.start() if tag else len(page)]
+        tag = _MARKUP.search(page, at, last) if at < last else None
+        text = page[at:tag.start()] if tag else page[at:].partition("<!--")[0]
         if text:
             parts.append((text, links > 0))
         if not tag:
             break
         at = tag.end()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            break
         name = (tag[2] or tag[5] or "").lower()
         if not name:
             continue
@@ -99,19 +104,21 @@ def blocks(page: str) -> list[Block]:
         elif name == "br":
             parts.append((" ", links > 0))
         if closing:
-            if any(open_tag == name for open_tag, _, _ in stack):
+            if opened[name]:
                 while True:
                     open_tag, aside, _ = stack.pop()
+                    opened[open_tag] -= 1
                     asides -= aside
                     links -= open_tag == "a"
                     if open_tag == name:
                         break
         elif name in RAW_TAGS:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at, last)
             at = end.end() if end else len(page)
         elif name not in VOID_TAGS and not attributes.endswith("/"):
             if name in ("p", "li", "td", "tr", "dd", "dt", "option") and stack and stack[-1][0] == name:
                 asides -= stack.pop()[1]
+                opened[name] -= 1
             article = stack[-1][2] if stack else 0
             if name in ("article", "main") and not article:
                 articles += 1
@@ -121,6 +128,7 @@ def blocks(page: str) -> list[Block]:
                      or name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names))
                      or name == "article" and re.search(r"comment|reply", names, re.I) is not None)
             stack.append((name, aside, article))
+            opened[name] += 1
             asides += aside
             links += name == "a"
     close_block()

@@ -1,5 +1,6 @@
 """URL verdicts, main texts, revisits and chat perspectives on small made-up rows."""
 
+import time
 from datetime import datetime
 
 from snapdiff.llm.main_text import extract_text, main_texts
@@ -78,3 +79,12 @@ def test_every_participant_is_the_assistant_once(spark):
     ann = sorted((r.turn, r.rendered, r.rendered[r.mask_start:r.mask_end]) for r in got if r.conv_id == 1 and r.perspective == "Ann")
     assert ann == [(0, "<|system|>\nBe kind<|end|>\n", ""), (1, "<|assistant|>\nHi<|end|>\n", "Hi<|end|>"),
                    (2, "<|user name=Bob|>\n<|end|>\n", ""), (3, "<|user|>\n?<|end|>\n", "")]
+
+
+def test_malformed_pages_take_time_in_proportion():
+    """Tags without an end, and elements that are never closed, each over a megabyte."""
+    started = time.process_time()
+    assert extract_text("<p>" + "word " * 50 + "</p>" + "<a " * 400_000)
+    extract_text("<p>x</p>" + "<b>y " * 150_000 + "</i>" * 150_000)
+    extract_text("x > " + "</script" * 150_000)
+    assert time.process_time() - started < 20
