@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from snapdiff.llm.words import words
 from snapdiff.session import checkpoint_root
 
-_NAME = r"(?i:pass(?:word|wd)?|secret|token|api_?key|access_?key|credentials?)"
+_NAME = r"(?i:pass(?:word|wd)?|pwd|secret|token|api_?key|access_?key|credentials?)"
 #: A long token with a digit, unless it is itself the name of a value.
 LONG_TOKEN = (r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}+"
               rf"(?!(?<={_NAME})[\"']?[=:])={{0,2}}")
@@ -32,7 +32,7 @@ ASSIGNED = (rf"(?<={_NAME}[\"']?[=:]{{1,2}}>?[\"']?)(?![=:>]|[^\s\"',;]{{0,7}}&[
 #: What comes before a candidate, and the candidate.
 CANDIDATE = rf"(?s)\G(.*?)({ASSIGNED}|{WEB_TOKEN}|{LONG_TOKEN})"
 #: Words that name a credential, and words that name other long values.
-CREDENTIAL_NAMES = r"(?i)pass(word|wd|phrase)?|secret|token|api_?key|access_?key|credential|auth|bearer|private"
+CREDENTIAL_NAMES = r"(?i)pass(word|wd|phrase)?|pwd|secret|token|api_?key|access_?key|credential|auth|bearer|private"
 OTHER_NAMES = r"(?i)commit|revision|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|order|invoice|isbn|example|sample|placeholder"
 #: Prefixes that issuers give to their keys.
 ISSUED = r"^(eyJ|AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abp]-|sk_live_|sk-|npm_)"
@@ -58,7 +58,7 @@ def _candidates(word: Column, before: Column) -> Column:
     leads, values = (F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(group)) for group in (1, 2))
     found = F.zip_with(leads, values, lambda lead, value: F.struct(lead.alias("lead"), value.alias("value")))
     return F.transform(found, lambda item, i: F.struct(
-        item["value"].alias("value"), F.regexp_extract(item["lead"], r"[^,;&?{}]*$", 0).alias("lead"),
+        item["value"].alias("value"), F.regexp_replace(item["lead"], r"(?s)^.*[,;&?{}]", "").alias("lead"),
         F.when(i == 0, before).otherwise("").alias("before")))
 
 

@@ -41,15 +41,16 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                    (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(WEIGHTS))
     # Sources reach their limit in the order of limit / weight. The level is the
     # words per weight once those that reach it are full.
-    earlier = Window.orderBy("full_at", F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, -1)
+    by_limit = Window.orderBy("full_at", F.asc_nulls_last("source"))
+    earlier = by_limit.rowsBetween(Window.unboundedPreceding, -1)
     out = (sizes.withColumn("weight", weight).withColumn("limit", F.col("source_size") * MOST_COPIES)
            .withColumn("full_at", F.col("limit") / F.col("weight"))
            .withColumn("left", F.sum("source_size").over(everything) * TOTAL_PERCENT / 100
                        - F.coalesce(F.sum("limit").over(earlier), F.lit(0)))
            .withColumn("weights_left", F.sum("weight").over(everything)
                        - F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
-           .withColumn("level", F.col("left") / F.col("weights_left")))
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+           .withColumn("level", F.col("left") / F.col("weights_left")).withColumn("place", F.row_number().over(by_limit)))
+    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(everything)["level"]
     return out.withColumn("target", F.least(F.col("limit").cast("double"), F.coalesce(level * F.col("weight"), F.col("limit")))
                           ).select("source", "source_size", "target")
 
