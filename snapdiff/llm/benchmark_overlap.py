@@ -131,15 +131,25 @@ def _bands(item: np.ndarray, diagonal: np.ndarray, edits: np.ndarray, least: np.
         yield i, b * w, (b + 2) * w - 1
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest edits between the whole item and any part of the text, and where that part ends."""
-    row = np.zeros(len(text) + 1, np.int32)
-    steps = np.arange(len(text) + 1, dtype=np.int32)
-    for i, code in enumerate(item.tolist(), 1):
-        new = np.minimum(row + 1, np.concatenate([[i], row[:-1] + (text != code)]).astype(np.int32))
+def align(item: np.ndarray, text: np.ndarray, reach: int, limit: int) -> tuple[int, int]:
+    """Fewest edits between the whole item and a part of the text, and where that part ends.
+
+    The part starts within ``reach`` places of the text's start. Only cells within
+    ``limit`` edits of such a match are computed, so higher results may be too high.
+    """
+    width = reach + 2 * limit + 1
+    steps = np.arange(width, dtype=np.int32)
+    inside = (steps >= limit) & (steps <= limit + len(text))
+    row = np.where(inside, 0, len(item) + 1).astype(np.int32)
+    # Each row lies one place further in the text; -1 is no character.
+    padded = np.full(len(item) + max(width, len(text) + limit), -1, np.int64)
+    padded[limit:limit + len(text)] = text
+    for i, code in enumerate(item.tolist()):
+        new = row + (padded[i:i + width] != code)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
     end = int(row.argmin())
-    return int(row[end]), end
+    return int(row[end]), min(max(0, end + len(item) - limit), len(text))
 
 
 def _add(passages: list[tuple[int, int, int]], new: tuple[int, int, int], best: Callable) -> None:
@@ -152,8 +162,8 @@ def _locate(item: np.ndarray, codes: np.ndarray, low: int, high: int, limit: int
     """Edits, start and end of the best match of an item that starts between two places of the text."""
     a = max(0, low)
     region = codes[a:max(a, high + len(item) + limit)]
-    edits, end = align(item, region)
-    size = align(item[::-1], region[:end][::-1])[1]
+    edits, end = align(item, region, max(0, high - a), limit)
+    size = align(item[::-1], region[:end][::-1], 0, limit)[1]
     return edits, a + end - size, a + end
 
 
@@ -178,7 +188,8 @@ def _quotes(index: GramIndex, codes: np.ndarray, hits: tuple[np.ndarray, np.ndar
 
         def matches(start: int) -> bool:
             a = max(0, low + start)
-            return align(index.items[i][start:start + size], codes[a:max(a, high + start + size + limit)])[0] <= limit
+            region = codes[a:max(a, high + start + size + limit)]
+            return align(index.items[i][start:start + size], region, max(0, high + start - a), limit)[0] <= limit
 
         begin = next(filter(matches, starts), None)
         if begin is not None:

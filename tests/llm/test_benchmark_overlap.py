@@ -26,7 +26,7 @@ def test_alignment_equals_the_plain_edit_distance():
     for _ in range(60):
         a, b = ("".join(rng.choice("abc") for _ in range(rng.randrange(1, 15))) for _ in range(2))
         codes = [np.array([ord(c) for c in x], np.uint32) for x in (a, b)]
-        assert align(*codes)[0] == plain_distance(a, b)
+        assert align(*codes, len(b), len(a))[0] == plain_distance(a, b)
 
 
 def test_edited_passages_are_found_and_others_are_not():
@@ -83,3 +83,11 @@ def test_tables_with_odd_rows(spark):
     assert sorted(r.item_id for r in without_benchmark(docs, items).collect()) == ["c", "d", "e"]
     assert benchmark_passages(docs, items.limit(0)).count() == 0
     assert without_benchmark(docs.limit(0), items).count() == 0
+
+
+def test_a_very_long_item_is_aligned_within_its_band():
+    pick = random.Random(4)
+    long = " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(9000))
+    quoted = "x y " + long[:30000] + "##" + long[30001:] + " z"
+    [(item, start, end, edits)] = find_passages(GramIndex.build([(1, long)]), quoted)
+    assert item == 1 and start == 4 and end == len(quoted) - 2 and 0 < edits <= 2
