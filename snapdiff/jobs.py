@@ -248,8 +248,15 @@ def poll_coverage(spark: SparkSession, root: str) -> DataFrame:
     return health.poll_coverage(LandedTables(spark, root).poll_runs)
 
 
-def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records the monitors cannot use, with the first reason that applies."""
+def quarantine_records(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Write the landed records that the monitors cannot use, with the first reason that applies, and read them back."""
+    path = f"{state_dir or new_state_dir(spark, 'quarantine')}/quarantine/batch={new_batch()}"
+    quarantine_rows(spark, root).write.parquet(path)
+    return spark.read.parquet(path).select("feed", "run_id", "reason")
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records the monitors cannot use (not written)."""
     tables = LandedTables(spark, root)
     records = {feed: tables.read(table) for feed, (table, _, _) in health.RECORD_CHECKS.items()}
     return health.quarantine(records, tables.poll_runs)
@@ -368,7 +375,7 @@ def ingest_snapshots(spark: SparkSession, root: str, state_dir: str | None = Non
     member_runs = runs.where(F.col("feed").isin(*MEMBER_FEEDS))
     batch = new_batch()
     store.write_members(monitors.member_snapshots(tables, member_runs), batch)
-    quarantine_records(spark, root).write.parquet(f"{store.path('quarantine')}/batch={batch}")
+    quarantine_rows(spark, root).write.parquet(f"{store.path('quarantine')}/batch={batch}")
     store.commit(member_runs, batch)
     return store.read_members()
 
