@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapdiff import schemas
 from snapdiff.feeds import MEMBER_FEEDS
-from snapdiff.operators import adoption, community, counters, health, history, inventory, issues, lineage, members, scorecard, timing
+from snapdiff.operators import adoption, community, counters, health, history, inventory, issues, lineage, members, scorecard, similar_issues, star_groups, timing
 from snapdiff.plans import cycle, monitors
 from snapdiff.session import new_state_dir
 from snapdiff.sinks import alert_log as alert_log_sink
@@ -219,6 +219,22 @@ def related_repositories(spark: SparkSession, root: str) -> DataFrame:
     return community.related_repositories(members.latest_rows(monitors.member_snapshots(tables, runs, ["stargazers"])))
 
 
+def issue_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For each open issue, the three earlier ones of its repository that are most alike, as possible duplicates."""
+    tables, runs = _setup(spark, root)
+    latest = runs.where("feed = 'issues' and next_poll_id is null").select("run_id", "target")
+    text = F.concat_ws(" ", "title", F.coalesce("body", F.lit("")))
+    listed = (tables.repo_issues.join(latest, "run_id").select("target", "id", text.alias("text"), (F.col("state") == "open").alias("is_open"))
+              .dropDuplicates(["target", "id"]))
+    return similar_issues.similar_issues(listed)
+
+
+def suspicious_stargazers(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that star the same repositories within a day of each other, again and again."""
+    tables, runs = _setup(spark, root)
+    return star_groups.star_groups(star_groups.acting_together(star_groups.star_times(tables.repo_stargazers, runs)))
+
+
 APPROX_FEEDS = ["stargazers", "watchers", "forks", "followers"]
 
 
