@@ -7,12 +7,17 @@ are named users. System turns are context in each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTEXT = "system"
 
 
+def _escaped(text: str) -> Column:
+    """Text without ``<|`` and ``|>``: each gets one backslash more between its characters, which can be undone."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                  speaker_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row for each turn and participant: the turn as that participant's example has it.
@@ -23,18 +28,21 @@ def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     An example is its rows in order of turn. No dialogue is gathered into one
     row, so their length has no limit.
 
+    Marks such as ``<|end|>`` inside texts and names are written ``<\\|end|\\>``, so
+    that no text can pose as another turn.
+
     A NULL speaker is a participant without a name, a NULL text is an empty turn
     and rows with a NULL conversation make up one conversation. A dialogue of
     system turns only has no participant and no rows. Repeated rows are kept.
     """
     said = turns.select(F.col(conversation_col).alias("conv_id"), F.col(turn_col).alias("turn"),
-                        F.col(speaker_col).alias("speaker"), F.coalesce(text_col, F.lit("")).alias("text"))
+                        F.col(speaker_col).alias("speaker"), F.coalesce(_escaped(text_col), F.lit("")).alias("text"))
     system = F.col("speaker").eqNullSafe(F.lit(CONTEXT))
     people = said.where(~system).select(F.col("conv_id").alias("c"), F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker").eqNullSafe(F.col("perspective"))
     role = F.when(system, CONTEXT).when(own, "assistant").otherwise("user")
     name = F.when(F.col("role") == "user", F.col("speaker"))
-    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("|>\n"))
+    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), _escaped("name")), F.lit("")), F.lit("|>\n"))
     return (said.join(people, said["conv_id"].eqNullSafe(people["c"]))
             .withColumn("role", role).withColumn("name", name).withColumn("head", head)
             .select("conv_id", "perspective", "turn", "role", "name",

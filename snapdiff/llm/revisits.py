@@ -15,11 +15,12 @@ UPDATED = ("cache-control", "content-location", "date", "etag", "expires", "last
 
 
 def canonical_url(url: str | Column) -> Column:
-    """Host in lower case without ``www.``, path and query without tracking parameters; no scheme or fragment."""
+    """Host in lower case without ``www.``, path and query without tracking parameters; no scheme or fragment. An empty path is ``/``."""
     rest = F.regexp_replace(F.regexp_replace(url, r"#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     rest = F.regexp_replace(F.regexp_replace(rest, r"([?&])(?:utm_[^&]*(?:&|$))+", "$1"), r"[?&]+$", "")
     host = F.regexp_extract(rest, r"^[^/?]*", 0)
-    return F.concat(F.regexp_replace(F.lower(host), r"^www\.|:(80|443)$", ""), F.substr(rest, F.length(host) + 1))
+    path = F.substr(rest, F.length(host) + 1)
+    return F.concat(F.regexp_replace(F.lower(host), r"^www\.|:(80|443)$", ""), F.when(path.startswith("/"), "").otherwise("/"), path)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     response = F.when(F.col("kind") == "response", F.struct("fetched_at", "record_id", "etag", "last_modified", "headers"))
     rows = captures.select("record_id", canonical_url("url").alias("canonical_url"), "fetched_at", "kind", "etag",
                            "last_modified", "headers", day.alias("day"), F.unix_micros("fetched_at").alias("at"), response.alias("response"))
-    rows = rows.where("kind = 'revisit' or (canonical_url is not null and fetched_at is not null)")
+    known = F.col("canonical_url").isNotNull() & F.col("fetched_at").isNotNull()
+    unknown = rows.where(~known & (F.col("kind") == "revisit")).withColumn("found", F.lit(None).cast(rows.schema["response"].dataType))
+    rows = rows.where(known)
     per_day = rows.where("kind = 'response'").groupBy("canonical_url", "day").agg(F.max("response").alias("latest"))
     days = (rows.where("kind = 'revisit'").select("canonical_url", "day").distinct()
             .join(per_day, ["canonical_url", "day"], "full"))
@@ -53,8 +56,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("canonical_url", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = (rows.withColumn("same_day", F.max("response").over(earlier)).where("kind = 'revisit'")
              .join(carried, ["canonical_url", "day"], "left")
-             .withColumn("found", F.when(F.col("at").isNotNull() & F.col("canonical_url").isNotNull(),
-                                         F.coalesce("same_day", "carried"))))
+             .withColumn("found", F.coalesce("same_day", "carried")).select(unknown.columns).union(unknown))
     tag = lambda column: F.regexp_replace(column, "^W/", "")
     same = F.coalesce(tag("etag") == tag("found.etag"), F.col("last_modified") == F.col("found.last_modified"))
     outcome = (F.when(F.col("found").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unchecked"))

@@ -12,6 +12,7 @@ All choices come from hashes of the rows, so a rerun gives the same mix.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ TOTAL_PERCENT = 150
 MOST_COPIES = 2
 BLOCKS = 1024
 SHARD_LEVELS = 6
+#: Columns that the mix adds.
+ADDED = ("size", "source_size", "target", "taken", "shards", "shard")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -89,16 +92,19 @@ def hypergeometric(total: Column, marked: Column, draws: Column, u: Column) -> C
                          F.greatest(F.lit(0), draws + marked - total).alias("low")), draw)
 
 
-def shard_quotas(blocks: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
-    """Split each source's blocks among 2**levels shards.
+def _split(nodes: DataFrame, levels: int) -> DataFrame:
+    """Split the blocks of each row's sources among 2**levels shards.
 
-    ``blocks`` has source and n_blocks. Returns source, shard and n_blocks; each
-    shard gets the same number of blocks, or one less.
+    ``nodes`` has quotas (an array of source and n) and wanted: how many blocks
+    each shard gets in all, or NULL to give each the same number or one less.
+    Returns source, shard and n.
     """
-    nodes = blocks.agg(F.array_sort(F.collect_list(F.struct("source", F.col("n_blocks").cast("long").alias("n")))).alias("quotas"))
-    nodes = nodes.select(F.lit(0).cast("long").alias("node"), "quotas")
+    zero = F.lit(0).cast("long")
+    nodes = nodes.select(zero.alias("node"), "quotas", "wanted")
     for level in range(levels):
-        total = F.aggregate("quotas", F.lit(0).cast("long"), lambda n, q: n + q["n"])
+        total = F.aggregate("quotas", zero, lambda n, q: n + q["n"])
+        half = 2 ** (levels - level - 1)
+        wanted = F.aggregate(F.slice("wanted", (F.col("node") * 2 * half + 1).cast("int"), half), zero, lambda n, w: n + w)
 
         def deal(state: Column, quota: Column) -> Column:
             """Draw a source's blocks for the left half, given what earlier sources took."""
@@ -108,14 +114,34 @@ def shard_quotas(blocks: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
                 (state["total"] - quota["n"]).alias("total"), (state["draws"] - k).alias("draws"),
                 F.array_append(state["left"], k).alias("left")))
 
-        start = F.struct(total.alias("total"), F.ceil(total / 2).alias("draws"), F.array().cast("array<bigint>").alias("left"))
+        start = F.struct(total.alias("total"), F.coalesce(wanted, F.ceil(total / 2)).alias("draws"), F.array().cast("array<bigint>").alias("left"))
         nodes = nodes.withColumn("left", F.aggregate("quotas", start, deal, lambda state: state["left"]))
         left = F.zip_with("quotas", "left", lambda q, k: F.struct(q["source"].alias("source"), k.alias("n")))
         right = F.zip_with("quotas", "left", lambda q, k: F.struct(q["source"].alias("source"), (q["n"] - k).alias("n")))
         halves = [F.struct((F.col("node") * 2 + side).alias("node"), part.alias("quotas"))
                   for side, part in enumerate((left, right))]
-        nodes = nodes.select(F.inline(F.array(*halves)))
-    return (nodes.select(F.col("node").alias("shard"), F.inline("quotas"))
+        nodes = nodes.select("wanted", F.inline(F.array(*halves)))
+    return nodes.select(F.col("node").alias("shard"), F.inline("quotas"))
+
+
+def shard_quotas(blocks: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
+    """Split each source's blocks among 2**levels shards.
+
+    ``blocks`` has source and n_blocks. Returns source, shard and n_blocks; each
+    shard gets the same number of blocks, or one less.
+
+    Sources are gathered into strata, about as many as a stratum has sources. The
+    strata are dealt to shards first, and then each one's sources among the blocks
+    that it got, so that no task deals all sources.
+    """
+    strata = math.isqrt(blocks.count()) + 1
+    placed = blocks.select("source", F.col("n_blocks").cast("long").alias("n"), F.pmod(F.xxhash64("source"), F.lit(strata)).alias("stratum"))
+    quotas = lambda source: F.array_sort(F.collect_list(F.struct(F.col(source).alias("source"), "n"))).alias("quotas")
+    dealt = _split(placed.groupBy("stratum").agg(F.sum("n").alias("n")).agg(quotas("stratum"))
+                   .withColumn("wanted", F.lit(None).cast("array<bigint>")), levels)
+    wanted = (dealt.groupBy(F.col("source").alias("stratum"))
+              .agg(F.array_sort(F.collect_list(F.struct("shard", "n")))["n"].alias("wanted")))
+    return (_split(placed.groupBy("stratum").agg(quotas("source")).join(wanted, "stratum"), levels)
             .select("source", "shard", F.col("n").alias("n_blocks")))
 
 
@@ -151,6 +177,18 @@ def _drawn_blocks(rows: DataFrame, targets: DataFrame) -> DataFrame:
                          .otherwise(F.coalesce("upto", least)).alias("upto"))
 
 
+def _kept_names(columns: tuple[str, ...]) -> list[str]:
+    """Names for the kept columns: those that the mix uses itself get ``_kept`` at their end."""
+    used, names = {*ADDED, *(c.lower() for c in columns)}, []
+    for name in columns:
+        if name.lower() in ADDED:
+            while name.lower() in used:
+                name += "_kept"
+            used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def mix(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text", source_col: str = "source",
         levels: int = SHARD_LEVELS) -> DataFrame:
     """Decide for every document how often, and in which shards, the mix has it.
@@ -159,8 +197,8 @@ def mix(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text_col: str = "t
     columns named by ``keep``, size, source_size, target (words the mix wants
     from its source), taken (words it takes from this document, repeats counted)
     and shards (one entry for each time). NULL texts and texts without words have
-    size 0 and take nothing; a NULL source is a source of its own. Columns not
-    named are dropped, so their names can't clash.
+    size 0 and take nothing; a NULL source is a source of its own. A kept column
+    with the name of one that the mix adds gets ``_kept`` at the end of its name.
     """
     checkpoint_root(docs.sparkSession)
     key = F.xxhash64(*dict.fromkeys((*keep, text_col)))
@@ -186,7 +224,7 @@ def mix(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text_col: str = "t
                         F.array().cast("array<bigint>"))
     return (keyed.join(blocks, keyed["source"].eqNullSafe(blocks["s"]) & (keyed["block"] == blocks["b"]))
             .withColumn("shards", F.when(F.col("size") > 0, shards).otherwise(F.array().cast("array<bigint>")))
-            .select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)], "size", "source_size", "target",
+            .select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(_kept_names(keep))], "size", "source_size", "target",
                     (F.col("size") * F.size("shards")).alias("taken"), "shards"))
 
 
