@@ -18,9 +18,9 @@ in full: each shared shingle first links its texts with the most central of them
 texts that are still in different groups are paired after that. Links left out
 this way run within one group, so the groups are the same.
 
-Rarity comes from counts over all texts in a fixed number of slots. A shared
-slot only makes a shingle look more common than it is; it changes the order,
-not the result.
+Rarity comes from counts over all texts in slots, whose number follows the number
+of texts up to a bound. A shared slot only makes a shingle look more common than it
+is; it changes the order, not the result.
 """
 
 from __future__ import annotations
@@ -38,17 +38,22 @@ from snapdiff.llm.slot_counts import slot_counts
 from snapdiff.session import checkpoint_root
 
 THRESHOLD = 75
-#: Slots of the shingle counts that order shingles by rarity (4 bytes each).
-COUNT_SLOTS = 1 << 20
-#: Bits of the map that marks the keys worth shuffling (8 MB); a full map only filters less.
-MAP_BITS = 1 << 26
+#: Fewest and most slots of the shingle counts that order shingles by rarity (4 bytes each).
+COUNT_SLOTS = 1 << 20, 1 << 23
+#: Fewest and most bits of a map that marks the keys worth shuffling (8 and 64 MB); a full map only filters less.
+MAP_BITS = 1 << 26, 1 << 29
 RANGES = 64
 #: A shingle is rare if so many sets at most have it in their prefix.
 RARE = 10
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNT_SLOTS.bit_length() + 1)).astype(np.int64)
+def _room(n: int, bounds: tuple[int, int]) -> int:
+    """The power of two from ``n`` on, within bounds."""
+    return min(max(1 << max(n - 1, 0).bit_length(), bounds[0]), bounds[1])
+
+
+def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - slots.bit_length() + 1)).astype(np.int64)
 
 
 def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -62,8 +67,9 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, threshold: int) ->
     """Per text: identity and size of its set, its prefix and its counts per hash range."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    slots = _room(4 * texts.count(), COUNT_SLOTS)
     counts = spark.sparkContext.broadcast(slot_counts(
-        texts.select("text"), lambda batch: map(_slot, all_shingles(batch.column(0))), COUNT_SLOTS)
+        texts.select("text"), lambda batch: (_slot(found, slots) for found in all_shingles(batch.column(0))), slots)
         .clip(max=2**20 - 1).astype(np.uint32))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +77,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, threshold: int) ->
             for row, end, hashes, bounds in shingle_sets(batch.column(1)):
                 sizes = np.diff(bounds)
                 # The shingle's place in the global order, and its name from here on.
-                ranks = (counts.value[_slot(hashes)].astype(np.uint64) << np.uint64(44)
+                ranks = (counts.value[_slot(hashes, slots)].astype(np.uint64) << np.uint64(44)
                          | hashes & np.uint64(2**44 - 1))
                 keep = sizes - -(-threshold * sizes // 100) + (sizes > 0)
                 ends = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
@@ -96,19 +102,19 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, threshold: int) ->
     return texts.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInArrow(sign, schema).checkpoint()
 
 
-def _key_map(keys: DataFrame) -> np.ndarray:
-    """A bit for each value of a column of evenly spread longs, in a map of fixed size."""
-    bit = F.col(keys.columns[0]).bitwiseAND(MAP_BITS - 1) + 1
+def _key_map(keys: DataFrame, size: int = MAP_BITS[0]) -> np.ndarray:
+    """A bit for each value of a column of evenly spread longs, in a map of ``size`` bits (a power of two)."""
+    bit = F.col(keys.columns[0]).bitwiseAND(size - 1) + 1
     rows = (keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    out = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
+    out = np.zeros((size // 32768, 4096), np.uint8)
     for bucket, bits in rows:
         out[bucket - 1] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
 
 def _marked(key_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & (MAP_BITS - 1)
+    at = keys & (8 * len(key_map) - 1)
     return (key_map[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -132,7 +138,8 @@ def _postings(signatures: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"token": batch.column(3).flatten()})
 
     repeated = prefixes.mapInArrow(tokens, "token long").groupBy("token").count().where("count > 1").select("token")
-    shared = spark.sparkContext.broadcast(_key_map(repeated))
+    n_tokens = prefixes.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    shared = spark.sparkContext.broadcast(_key_map(repeated, _room(2 * n_tokens, MAP_BITS)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,7 +28,7 @@ def slot_counts(rows: DataFrame, slots: Callable[[pa.RecordBatch], Iterator[np.n
         total = np.zeros(size, np.uint32)
         for rows in batches:
             for found in slots(rows):
-                total += np.bincount(found, minlength=size).astype(np.uint32)
+                np.add.at(total, found, np.uint32(1))
         yield batch({i: part for i, part in enumerate(total.reshape(-1, width)) if part.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

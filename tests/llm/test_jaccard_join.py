@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from snapdiff.llm.jaccard_join import similar_text_groups
+from snapdiff.llm.jaccard_join import _key_map, _marked, _room, similar_text_groups
 from snapdiff.llm.shingles import shingle_sets
 
 
@@ -81,3 +83,14 @@ def test_shingle_hashes_do_not_depend_on_neighbouring_texts():
     (_, _, hashes, bounds), = shingle_sets(pa.array(texts))
     assert [hashes[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == alone
     assert alone[0] == alone[3] and len(alone[0]) == 3 and set(alone[5]) < set(alone[0])
+
+
+def test_maps_grow_with_the_texts():
+    assert [_room(n, (8, 64)) for n in (0, 8, 9, 33, 1000)] == [8, 8, 16, 64, 64]
+
+
+def test_a_larger_map_marks_fewer_other_keys(spark):
+    keys = spark.range(1 << 20).select(F.xxhash64("id"))
+    others = np.random.default_rng(1).integers(-2**63, 2**63, 100_000)
+    small, large = (_marked(_key_map(keys, size), others).mean() for size in (1 << 20, 1 << 24))
+    assert small > 0.5 and large < 0.1
