@@ -52,16 +52,18 @@ def member_stays(snap: DataFrame) -> DataFrame:
 
     ``to_poll_id`` is NULL while the member is in the latest snapshot. A stay goes
     on as long as each listing's previous committed poll lists the key as well.
+    The records are sorted once: repeats share their poll's place in the window.
     """
     member = ["feed", "target", "member_key"]
     by_member = Window.partitionBy(*member).orderBy("poll_id")
-    held = (known(snap).select(*member, "poll_id", "prev_poll_id", "next_poll_id").repartition(*member).distinct()
-            .withColumn("goes_on", F.coalesce(F.lag("poll_id").over(by_member) == F.col("prev_poll_id"), F.lit(False)))
-            .withColumn("stay", F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(by_member)))
+    before, so_far = (by_member.rangeBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
+    held = (known(snap).select(*member, "poll_id", "prev_poll_id", "next_poll_id")
+            .withColumn("goes_on", F.coalesce(F.max("poll_id").over(before) == F.col("prev_poll_id"), F.lit(False)))
+            .withColumn("stay", F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(so_far)))
     stays = held.groupBy(*member, "stay").agg(
-        F.min("poll_id").alias("from_poll_id"), F.max(F.struct("poll_id", "next_poll_id")).alias("last"))
-    return stays.select(*member, "from_poll_id",
-                        F.when(F.col("last.next_poll_id").isNotNull(), F.col("last.poll_id")).alias("to_poll_id"))
+        F.min("poll_id").alias("from_poll_id"), F.max("poll_id").alias("last_poll_id"),
+        F.bool_or(F.col("next_poll_id").isNull()).alias("is_member"))
+    return stays.select(*member, "from_poll_id", F.when(~F.col("is_member"), F.col("last_poll_id")).alias("to_poll_id"))
 
 
 def rebuild_faults(stays: DataFrame, snap: DataFrame, runs: DataFrame) -> DataFrame:

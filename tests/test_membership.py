@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from snapdiff import jobs
+from snapdiff.operators import history, lineage
+from snapdiff.plans import monitors
+from snapdiff.sources.landed import LandedTables
 from tests.landed import Landing
 
 
@@ -159,3 +162,15 @@ def test_register_and_watchlist(spark, tmp_path):
     watched = jobs.filter_targets(spark, root, ["varnholt", "varnholt"])
     assert rows(watched, "feed", "member_key") == [("followers", "cy")]
     assert jobs.filter_targets(spark, root).where(F.col("target") == "other/repo").count() == 0
+
+
+def test_stays_are_found_with_one_sort_and_repeats_change_nothing(spark, tmp_path):
+    land = Landing()
+    for poll, logins in enumerate([["ann", "ann", "bob"], ["ann", None], ["bob"], ["ann", "bob", "bob"]], 1):
+        land.members("stargazers", "o/r", poll, logins)
+    tables = LandedTables(spark, land.write(spark, tmp_path))
+    stays = history.member_stays(monitors.member_snapshots(tables, lineage.lineage(tables.poll_runs)))
+    assert rows(stays, "member_key", "from_poll_id", F.coalesce("to_poll_id", F.lit(0))) == [
+        ("ann", 1, 2), ("ann", 4, 0), ("bob", 1, 1), ("bob", 3, 0)]
+    above_records = stays._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+    assert above_records.count("Sort [") == 1
