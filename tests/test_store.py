@@ -159,3 +159,11 @@ def test_compaction_keeps_every_snapshot_in_fewer_files(spark, tmp_path):
     after = reads()
     store.compact()
     assert reads() == after
+
+
+def test_long_polls_logs_are_never_broadcast(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    runs = lineage.lineage(LandedTables(spark, landing().write(spark, tmp_path)).poll_runs)
+    cycle.commit_polls(store, runs)
+    joined = runs.join(store.committed().select(*cycle.KEY), cycle.KEY, "left_anti")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
