@@ -167,3 +167,12 @@ def test_long_polls_logs_are_never_broadcast(spark, tmp_path):
     cycle.commit_polls(store, runs)
     joined = runs.join(store.committed().select(*cycle.KEY), cycle.KEY, "left_anti")
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_records_are_read_without_a_shuffle(spark, tmp_path):
+    root, state = landing().write(spark, tmp_path), str(tmp_path / "state")
+    rows = jobs.ingest_snapshots(spark, root, state)
+    assert sorted_rows(rows) == sorted_rows(jobs.ingest_snapshot_rows(spark, root))
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    # Written again, each poll still counts once.
+    assert sorted_rows(jobs.ingest_snapshots(spark, root, state)) == sorted_rows(rows)
