@@ -388,7 +388,8 @@ def ingest_snapshots(spark: SparkSession, root: str, state_dir: str | None = Non
     """
     store = _store(spark, state_dir, "snapshots")
     tables, runs = _setup(spark, root)
-    member_runs = runs.where(F.col("feed").isin(*MEMBER_FEEDS))
+    # Merge joined: records take so little room in their files that Spark would broadcast millions of them.
+    member_runs = runs.where(F.col("feed").isin(*MEMBER_FEEDS)).hint("merge")
     batch = new_batch()
     store.write_members(monitors.member_snapshots(tables, member_runs), batch)
     quarantine_rows(spark, root).write.parquet(f"{store.path('quarantine')}/batch={batch}")

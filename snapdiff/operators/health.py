@@ -61,27 +61,38 @@ RECORD_CHECKS = {
 }
 
 
+#: Rows that one count gives at a time.
+REPEATED_AT_ONCE = 10_000
+
+
 def quarantine(records: dict[str, DataFrame], poll_runs: DataFrame) -> DataFrame:
     """Records the monitors cannot use, each with the first reason that applies.
 
     Reasons, in order: ``unknown_run`` (run not in the poll log),
     ``uncommitted_run`` (its run did not succeed), then the feed's own check.
     Nothing is removed from other results; this only reports.
+
+    Records meet the poll log as counts per run and reason. One by one they are so
+    alike, and so small when compressed, that a single task would sort millions of them.
     """
     parts = []
     for feed, df in records.items():
         _, reason, check = RECORD_CHECKS[feed]
         own = F.when(check(), F.lit(reason)) if check else F.lit(None).cast("string")
         parts.append(df.select(F.lit(feed).alias("feed"), "run_id", own.alias("record_reason")))
-    rows = reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, parts).groupBy("feed", "run_id", "record_reason").agg(F.count("*").alias("n"))
     status = poll_runs.select("run_id", "status").distinct()
     reason = (
         F.when(F.col("status").isNull(), F.lit("unknown_run"))
         .when(F.col("status") != "succeeded", F.lit("uncommitted_run"))
         .otherwise(F.col("record_reason"))
     )
-    return rows.join(status, "run_id", "left").select(
-        "feed", "run_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    unusable = rows.join(status, "run_id", "left").select(
+        "feed", "run_id", reason.alias("reason"), "n").where(F.col("reason").isNotNull())
+    # One row per record again, in short arrays even for a run with very many records.
+    left = unusable.withColumn("left", F.explode(F.sequence(F.col("n"), F.lit(1), F.lit(-REPEATED_AT_ONCE))))
+    repeated = F.array_repeat("reason", F.least("left", F.lit(REPEATED_AT_ONCE)).cast("int"))
+    return left.select("feed", "run_id", F.explode(repeated).alias("reason"))
 
 
 def count_problem(count: Column) -> Column:

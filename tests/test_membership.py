@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from snapdiff import jobs
-from snapdiff.operators import history, lineage
+from snapdiff.operators import health, history, lineage
 from snapdiff.plans import monitors
 from snapdiff.sources.landed import LandedTables
 from tests.landed import Landing
@@ -117,6 +117,18 @@ def test_failed_and_running_polls_are_skipped(spark, tmp_path):
     assert reasons == [("uncommitted_run",)] * 4
 
 
+def test_unusable_records_travel_as_counts_and_none_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(health, "REPEATED_AT_ONCE", 3)
+    land = Landing()
+    land.members("stargazers", "o/r", 1, ["ann"] * 7, status="failed")
+    land.members("stargazers", "o/r", 2, [None] * 6 + ["ann"])
+    land.members("watchers", "o/r", 2, [None])
+    unusable = jobs.quarantine_rows(spark, land.write(spark, tmp_path))
+    assert rows(unusable, "feed", "run_id", "reason") == [
+        *[("stargazers", 1, "uncommitted_run")] * 7, *[("stargazers", 2, "missing_key")] * 6, ("watchers", 3, "missing_key")]
+    assert "partial_count" in unusable._jdf.queryExecution().executedPlan().toString()
+
+
 def test_targets_are_isolated(spark, tmp_path):
     land = Landing()
     land.members("stargazers", "o/a", 1, ["ann"])

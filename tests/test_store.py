@@ -176,3 +176,15 @@ def test_stored_records_are_read_without_a_shuffle(spark, tmp_path):
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
     # Written again, each poll still counts once.
     assert sorted_rows(jobs.ingest_snapshots(spark, root, state)) == sorted_rows(rows)
+
+
+def test_landed_records_are_never_broadcast(spark, tmp_path, monkeypatch):
+    plans, write = [], SnapshotStore.write_members
+
+    def write_members(store, rows, batch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(store, rows, batch)
+
+    monkeypatch.setattr(SnapshotStore, "write_members", write_members)
+    assert jobs.ingest_snapshots(spark, landing().write(spark, tmp_path)).count() == 11
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
