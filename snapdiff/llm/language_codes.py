@@ -20,6 +20,8 @@ from snapdiff.llm.slot_counts import slot_counts
 
 GRAMS = (1, 2, 3, 4)
 SLOTS = 1 << 14
+#: Texts are read in pieces whose n-grams stay in the processor's cache.
+PIECE_BYTES = 1 << 17
 #: A text is ambiguous if its best score isn't this much above the next one.
 AMBIGUOUS = 0.2
 #: Languages are few; a table with more labels than this has something else in its column.
@@ -48,7 +50,7 @@ def codewords(n: int) -> np.ndarray:
 
 def _gram_slots(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows, and the slots of all their n-grams of letters with each one's row; other characters count as one space."""
-    for row, end, data, offsets in text_chunks(texts):
+    for row, end, data, offsets in text_chunks(texts, PIECE_BYTES):
         owner = np.repeat(np.arange(end - row), np.diff(offsets))
         letter = _LETTER[data]
         keep = letter.copy()
@@ -58,7 +60,7 @@ def _gram_slots(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         for n in GRAMS:
             gram = gram[:len(codes) - n + 1] * np.uint64(257) + codes[n - 1:]
             same = owner[:len(gram)] == owner[n - 1:]
-            slots.append((mix(gram + np.uint64(n << 40)) % np.uint64(SLOTS)).astype(np.int64)[same])
+            slots.append((mix(gram + np.uint64(n << 40)) & np.uint64(SLOTS - 1)).astype(np.int64)[same])
             owners.append(owner[:len(gram)][same])
         yield row, end, np.concatenate(slots), np.concatenate(owners)
 
@@ -93,10 +95,11 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame, id_col: str = "do
     model = spark.sparkContext.broadcast(weights.astype(np.float32))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.ascontiguousarray(model.value.T, np.float64)
         for batch in batches:
             for row, end, slots, owner in _gram_slots(batch.column(1)):
                 n = np.bincount(owner, minlength=end - row)
-                sums = np.stack([np.bincount(owner, column[slots], end - row) for column in model.value.T], axis=1)
+                sums = np.stack([np.bincount(owner, column[slots], end - row) for column in columns], axis=1)
                 margins = sums / np.maximum(n, 1)[:, None] * np.minimum(n, 100)[:, None] / 10
                 losses = np.logaddexp(0, -margins[:, None] * codes[None]).sum(axis=2)
                 scores = np.exp(losses.min(axis=1, keepdims=True) - losses)
