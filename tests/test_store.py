@@ -188,3 +188,17 @@ def test_landed_records_are_never_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SnapshotStore, "write_members", write_members)
     assert jobs.ingest_snapshots(spark, landing().write(spark, tmp_path)).count() == 11
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_receipts_are_never_broadcast(spark, tmp_path, monkeypatch):
+    plans, end = [], SnapshotStore.end_attempt
+
+    def end_attempt(store, owed, attempt):
+        plans.append(owed._jdf.queryExecution().executedPlan().toString())
+        end(store, owed, attempt)
+
+    monkeypatch.setattr(SnapshotStore, "end_attempt", end_attempt)
+    land = landing()
+    land.rows["alert_channels"].append(dict(channel="ops", kind="slack", url="https://example.com/hook"))  # made up for the test
+    jobs.monitor_poll(spark, land.write(spark, tmp_path), transport=delivery.AcceptAll())
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
