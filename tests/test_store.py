@@ -202,3 +202,16 @@ def test_receipts_are_never_broadcast(spark, tmp_path, monkeypatch):
     land.rows["alert_channels"].append(dict(channel="ops", kind="slack", url="https://example.com/hook"))  # made up for the test
     jobs.monitor_poll(spark, land.write(spark, tmp_path), transport=delivery.AcceptAll())
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+@pytest.mark.parametrize("job", [jobs.monitor_resume])
+def test_polls_of_a_cycle_are_never_broadcast(spark, tmp_path, monkeypatch, job):
+    plans, write = [], SnapshotStore.write_members
+
+    def write_members(store, rows, batch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(store, rows, batch)
+
+    monkeypatch.setattr(SnapshotStore, "write_members", write_members)
+    assert job(spark, landing().write(spark, tmp_path)).count()
+    assert plans and not any("Broadcast" in plan for plan in plans)
