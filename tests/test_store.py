@@ -204,7 +204,7 @@ def test_receipts_are_never_broadcast(spark, tmp_path, monkeypatch):
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
 
 
-@pytest.mark.parametrize("job", [jobs.monitor_resume])
+@pytest.mark.parametrize("job", [jobs.monitor_resume, jobs.monitor_log])
 def test_polls_of_a_cycle_are_never_broadcast(spark, tmp_path, monkeypatch, job):
     plans, write = [], SnapshotStore.write_members
 
