@@ -204,7 +204,7 @@ def test_receipts_are_never_broadcast(spark, tmp_path, monkeypatch):
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
 
 
-@pytest.mark.parametrize("job", [jobs.monitor_resume, jobs.monitor_log])
+@pytest.mark.parametrize("job", [jobs.monitor_resume, jobs.monitor_log, jobs.store_compaction])
 def test_polls_of_a_cycle_are_never_broadcast(spark, tmp_path, monkeypatch, job):
     plans, write = [], SnapshotStore.write_members
 
@@ -215,3 +215,8 @@ def test_polls_of_a_cycle_are_never_broadcast(spark, tmp_path, monkeypatch, job)
     monkeypatch.setattr(SnapshotStore, "write_members", write_members)
     assert job(spark, landing().write(spark, tmp_path)).count()
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_merged_snapshots_are_counted_without_broadcasts(spark, tmp_path):
+    contents = jobs.store_compaction(spark, landing().write(spark, tmp_path))
+    assert "Broadcast" not in contents._jdf.queryExecution().executedPlan().toString()
